@@ -24,7 +24,7 @@ WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 SPACE_TAB_RUN = r"[ \t]+"
 
 _NOT_BLANK_CHAR = r"[^\x00-\x20]"
-_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_INTEGER_TEXT = r"^([+-]?[0-9]+)\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -32,6 +32,44 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(_NOT_BLANK_CHAR)
 
 
+def _classes(separator: str) -> tuple[str, str]:
+    """``(separator class, non-separator class)`` for a run pattern like ``[ \t]+``."""
+    if not (separator.startswith("[") and separator.endswith("]+")):
+        raise ValueError(f"separator must be a character class run such as '[ \\t]+', not {separator!r}")
+    body = separator[1:-2]
+    return f"[{body}]", f"[^{body}]"
+
+
+def field_text(line: Column, index: int, separator: str = WHITESPACE_RUN) -> Column:
+    """Field ``index`` of ``line`` as text, or null when the line has no such field.
+
+    One anchored regular expression scans the line only up to the end of the
+    field, so long trailing fields cost nothing. Field 0 is empty (null) when
+    the line starts with a separator.
+    """
+    sep, non = _classes(separator)
+    if index == 0:
+        pattern = f"^({non}+)"
+    else:
+        pattern = f"^{non}*(?:{sep}+{non}+){{{index - 1}}}{sep}+({non}+)"
+    return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
+
+
+def field_int(line: Column, index: int, separator: str = WHITESPACE_RUN) -> Column:
+    """Field ``index`` of ``line`` as INT when it is integer text, else null.
+
+    The integer test is part of the same anchored expression as the field
+    lookup, so each integer field costs one scan of a line prefix.
+    """
+    sep, non = _classes(separator)
+    digits = "([+-]?[0-9]+)"
+    if index == 0:
+        pattern = f"^{digits}(?:{sep}|\\z)"
+    else:
+        pattern = f"^{non}*(?:{sep}+{non}+){{{index - 1}}}{sep}+{digits}(?:{sep}|\\z)"
+    return F.regexp_extract(line, pattern, 1).try_cast("int")
+
+
 def split_fields(line: Column, upto: int, separator: str = WHITESPACE_RUN) -> Column:
     """Split ``line`` into fields, looking no further than field ``upto``.
 
@@ -58,7 +96,7 @@ def strict_int(text: Column) -> Column:
     non-ASCII digits and values outside the 32-bit range. The result never
     depends on ANSI mode.
     """
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    return F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("int")
 
 
 def tokens(line: Column) -> Column:

@@ -1,0 +1,90 @@
+"""Frequent items in one bounded-memory pass (mergeable Misra-Gries summaries).
+
+Each task keeps at most ``capacity`` counters over its rows. A batch is first
+counted exactly (a vectorised ``value_counts``), added to the task's counters,
+and when more than ``capacity`` counters remain, the ``(capacity + 1)``-th
+largest count is subtracted from all of them and non-positive ones are
+dropped. Task summaries are then added up by Spark with a shuffle on the item
+and reduced once more the same way.
+
+For every item the kept count ``c'`` satisfies
+``c - (N - C) / (capacity + 1) <= c' <= c``, where ``c`` is the true count,
+``N`` the number of rows and ``C`` the sum of the final counters (Agarwal et al.,
+"Mergeable Summaries", PODS 2012). ``c' + (N - C) / (capacity + 1)`` is
+therefore an upper bound within ``N / (capacity + 1)`` of the truth.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("item", T.StringType()),
+        T.StructField("kept", T.LongType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def _summarize(column: str, capacity: int):
+    # Everything the task needs is inside this closure, so it ships to Python
+    # workers by value and does not require this package on the executors.
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch[column]
+            rows += len(values)
+            counts = values.value_counts(dropna=True).astype("int64")
+            counters = counts if counters.empty else counters.add(counts, fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"item": counters.index.astype(object), "kept": counters.values.astype("int64"), "rows": 0})
+        total = pd.DataFrame({"item": [None], "kept": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return run
+
+
+def frequent_items(values: DataFrame, column: str, capacity: int) -> DataFrame:
+    """Items of ``column`` with lower and upper bounds on their counts.
+
+    Returns ``item, lower, upper, total``: ``lower <= true count <= upper``,
+    ``upper - lower <= total / (capacity + 1)``, and ``total`` is the number
+    of rows. Any item whose true count exceeds ``total / (capacity + 1)`` is
+    present. Memory per task is bounded by ``capacity`` plus one batch.
+    """
+    # The pass over the rows runs once; its small output is checkpointed so the
+    # merge steps below, which read it several times, never repeat it.
+    summaries = (
+        values.select(F.col(column).cast("string").alias(column))
+        .mapInPandas(_summarize(column, capacity), _SUMMARY_SCHEMA)
+        .checkpoint(eager=True)
+    )
+    total = summaries.agg(F.sum("rows")).scalar()
+    merged = summaries.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("kept").alias("kept"))
+    # Final reduction: subtract the (capacity + 1)-th largest merged counter.
+    cut = (
+        merged.orderBy(F.col("kept").desc())
+        .limit(capacity + 1)
+        .agg(F.when(F.count("*") > capacity, F.min("kept")).otherwise(F.lit(0)).alias("cut"))
+        .scalar()
+    )
+    reduced = merged.select("item", (F.col("kept") - cut).alias("lower")).filter(F.col("lower") > 0)
+    kept_sum = reduced.agg(F.coalesce(F.sum("lower"), F.lit(0))).scalar()
+    slack = (total - kept_sum) / F.lit(capacity + 1)
+    return reduced.select(
+        "item",
+        "lower",
+        (F.col("lower") + slack).alias("upper"),
+        total.alias("total"),
+    )

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.guards import fail_when, row_label
 from tallyline.operators.relational import count_distinct_by, enrich, top_ranked
-from tallyline.sources.records import prefix_purchases, purchases, shopper_reason, shoppers
+from tallyline.sources.records import USER_FIELDS, prefix_purchases, purchases, shopper_reason, shoppers
 from tallyline.sources.tables import table
 
 
-def _label(df: DataFrame) -> Column:
+def line_label(df: DataFrame) -> Column:
+    """Text naming a line row by its ``src`` and ``line_no`` (when present) and its first 200 characters."""
     cols = [c for c in ("src", "line_no") if c in df.columns]
     return F.concat(row_label(*cols), F.lit(" line="), F.substring(F.col("line"), 1, 200))
 
@@ -35,34 +36,34 @@ def checked_purchases(purchase_lines: DataFrame, reader: str = "fields") -> Data
     at spaces and tabs only and looks no further than the user id.
     """
     if reader == "fields":
-        tx = purchases(purchase_lines, upto=2)
+        tx = purchases(purchase_lines, fields=("quantity", "user_id"))
     elif reader == "prefix":
         tx = prefix_purchases(purchase_lines)
     else:
         raise ValueError(f"reader must be 'fields' or 'prefix', not {reader!r}")
-    tx = fail_when(tx, ~F.col("blank") & ~F.col("valid"), F.concat(F.lit("invalid transaction line:"), _label(tx)))
+    tx = fail_when(tx, ~F.col("blank") & ~F.col("valid"), F.concat(F.lit("invalid transaction line:"), line_label(tx)))
     return tx.filter(~F.col("blank"))
 
 
-def checked_users(shopper_lines: DataFrame) -> DataFrame:
+def checked_users(shopper_lines: DataFrame, fields: tuple[str, ...] = USER_FIELDS, repair: bool = False) -> DataFrame:
     """All user lines, typed, failing the job on any line that is not valid (blank included)."""
-    users = shoppers(shopper_lines)
-    return fail_when(users, ~F.col("valid"), F.concat(F.lit("invalid user line:"), _label(users)))
+    users = shoppers(shopper_lines, fields=fields, repair=repair)
+    return fail_when(users, ~F.col("valid"), F.concat(F.lit("invalid user line:"), line_label(users)))
 
 
-def valid_purchases(purchase_lines: DataFrame) -> DataFrame:
+def valid_purchases(purchase_lines: DataFrame, fields: tuple[str, ...] = ("quantity", "user_id")) -> DataFrame:
     """Valid purchase lines only: quantity and user id readable. Other lines are ignored."""
-    return purchases(purchase_lines, upto=2).filter("valid")
+    return purchases(purchase_lines, fields=fields).filter("valid")
 
 
 def full_purchases(purchase_lines: DataFrame) -> DataFrame:
     """Full purchase lines only: all five fields readable."""
-    return purchases(purchase_lines, upto=4).filter("full")
+    return purchases(purchase_lines).filter("full")
 
 
-def valid_users(shopper_lines: DataFrame) -> DataFrame:
+def valid_users(shopper_lines: DataFrame, fields: tuple[str, ...] = ("user_id", "country")) -> DataFrame:
     """Valid user lines only: integer user id and a country field."""
-    return shoppers(shopper_lines).filter("valid")
+    return shoppers(shopper_lines, fields=fields).filter("valid")
 
 
 def _user_countries(users: DataFrame) -> DataFrame:
@@ -81,16 +82,19 @@ def _evaluated_but_empty(df: DataFrame, like: DataFrame) -> DataFrame:
     return n.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
 
-def countries_by_quantity(purchase_lines: DataFrame, shopper_lines: DataFrame, reader: str = "fields") -> DataFrame:
+def countries_by_quantity(
+    purchase_lines: DataFrame, shopper_lines: DataFrame, reader: str = "fields", repair: bool = False
+) -> DataFrame:
     """Distinct buyer countries per quantity; fails on bad lines or unknown buyers.
 
     Blank purchase lines are skipped. The job fails if any other purchase line
     is not valid, any user line is not valid, or a purchase names a user id
     that no user line has. A user listed with several countries contributes
-    each of them. Columns: ``quantity INT, country_count BIGINT``.
+    each of them. Columns: ``quantity INT, country_count BIGINT``. ``repair``
+    replaces invalid UTF-8 in country text read from files without repair.
     """
     pairs = checked_purchases(purchase_lines, reader).select("quantity", "user_id").distinct()
-    users = checked_users(shopper_lines)
+    users = checked_users(shopper_lines, fields=("user_id", "country"), repair=repair)
     joined = enrich(pairs, _user_countries(users.select("user_id", "country")), "user_id", on_missing="fail")
     result = count_distinct_by(joined, "quantity", "country", "country_count")
     return result.unionByName(_evaluated_but_empty(users, result))
@@ -113,7 +117,7 @@ def purchase_set_aside(purchase_lines: DataFrame, shopper_lines: DataFrame) -> D
     Reasons: ``blank``, ``quantity`` or ``user_id`` (field not integer text),
     and ``unknown_user`` for a valid line whose buyer has no valid user line.
     """
-    tx = purchases(purchase_lines, upto=2)
+    tx = purchases(purchase_lines, fields=("quantity", "user_id"))
     bad = tx.filter(~F.col("valid")).select(
         "src",
         "line_no",
@@ -193,7 +197,7 @@ def buyers_by_quantity(purchase_lines: DataFrame) -> DataFrame:
 def languages_by_quantity(purchase_lines: DataFrame, shopper_lines: DataFrame) -> DataFrame:
     """Distinct languages of known buyers per quantity; 0 when no buyer is known."""
     pairs = valid_purchases(purchase_lines).select("quantity", "user_id").distinct()
-    langs = valid_users(shopper_lines).select("user_id", "language").distinct()
+    langs = valid_users(shopper_lines, ("user_id", "language")).select("user_id", "language").distinct()
     joined = enrich(pairs, langs, "user_id", on_missing="ignore")
     return count_distinct_by(joined, "quantity", "language", "language_count")
 
@@ -221,7 +225,7 @@ def orphan_lines(valid: DataFrame, known_ids: DataFrame) -> DataFrame:
 def orphan_transactions(purchase_lines: DataFrame, shopper_lines: DataFrame) -> DataFrame:
     """Valid purchase lines whose buyer has no valid user line, once per (src, line_no)."""
     known = valid_users(shopper_lines).select("user_id").distinct()
-    rows = orphan_lines(valid_purchases(purchase_lines), known)
+    rows = orphan_lines(valid_purchases(purchase_lines, ("transaction_id", "quantity", "user_id")), known)
     return rows.select("src", "line_no", "transaction_id", "quantity", "user_id").dropDuplicates(["src", "line_no"])
 
 

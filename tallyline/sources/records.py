@@ -7,6 +7,11 @@ is skipped, set aside or fatal.
 
 Transaction lines hold ``transaction_id quantity user_id price product`` and
 user lines ``user_id email language country``; later fields are ignored.
+
+Each field is read by one anchored regular expression over the line prefix.
+The typed fields are produced once per line by a generator: Catalyst does not
+copy a generator's expressions into the filters and projections above it, so
+a line is parsed once however many checks use its fields.
 """
 
 from __future__ import annotations
@@ -14,46 +19,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.lines import (
-    SPACE_TAB_RUN,
-    WHITESPACE_RUN,
-    field,
-    is_blank,
-    split_fields,
-    strict_int,
-)
+from tallyline.functions.lines import SPACE_TAB_RUN, WHITESPACE_RUN, field_int, field_text, is_blank
 
 TRANSACTION_FIELDS = ("transaction_id", "quantity", "user_id", "price", "product")
 USER_FIELDS = ("user_id", "email", "language", "country")
 
 
-def purchases(lines: DataFrame, line: str = "line", upto: int = 4, separator: str = WHITESPACE_RUN) -> DataFrame:
+def parse_once(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
+    """``df`` plus the ``parsed`` columns, each evaluated exactly once per row."""
+    record = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
+    return df.select("*", F.inline(F.array(record)))
+
+
+def _text(value: Column, repair: bool) -> Column:
+    return F.make_valid_utf8(value) if repair else value
+
+
+def purchases(
+    lines: DataFrame,
+    line: str = "line",
+    fields: tuple[str, ...] = TRANSACTION_FIELDS,
+    separator: str = WHITESPACE_RUN,
+    repair: bool = False,
+) -> DataFrame:
     """Add typed transaction columns and the flags ``blank``, ``valid`` and ``full``.
 
     ``valid`` (enough for the country jobs): not blank, and quantity and user id
     are integer text. ``full``: also transaction id and price are integer text
-    and a product field exists. ``upto`` bounds how many fields are examined:
-    ``2`` reads only what ``valid`` needs, which is cheaper on long lines.
-    ``separator`` lets the prefix reader split at spaces and tabs only.
+    and a product field exists (only when all five ``fields`` are read).
+    ``fields`` names the typed columns to compute; quantity and user id are
+    always read. ``separator`` lets the prefix reader split at spaces and tabs
+    only. ``repair=True`` replaces invalid UTF-8 in the product text, for lines
+    read from files without repair.
     """
     text = F.col(line)
-    parts = split_fields(text, upto, separator)
-    blank = is_blank(text)
-    out = lines.withColumns(
-        {
-            "blank": blank,
-            "transaction_id": strict_int(field(parts, 0)),
-            "quantity": strict_int(field(parts, 1)),
-            "user_id": strict_int(field(parts, 2)),
-        }
-    )
-    out = out.withColumn(
-        "valid", ~F.col("blank") & F.col("quantity").isNotNull() & F.col("user_id").isNotNull()
-    )
-    if upto >= 4:
-        out = out.withColumns(
-            {"price": strict_int(field(parts, 3)), "product": field(parts, 4)}
-        ).withColumn(
+    wanted = set(fields) | {"quantity", "user_id"}
+    readers = {
+        "transaction_id": lambda: field_int(text, 0, separator),
+        "quantity": lambda: field_int(text, 1, separator),
+        "user_id": lambda: field_int(text, 2, separator),
+        "price": lambda: field_int(text, 3, separator),
+        "product": lambda: _text(field_text(text, 4, separator), repair),
+    }
+    parsed = {"blank": is_blank(text)}
+    parsed.update({name: read() for name, read in readers.items() if name in wanted})
+    out = parse_once(lines, parsed)
+    out = out.withColumn("valid", ~F.col("blank") & F.col("quantity").isNotNull() & F.col("user_id").isNotNull())
+    if wanted >= set(TRANSACTION_FIELDS):
+        out = out.withColumn(
             "full",
             F.col("valid")
             & F.col("transaction_id").isNotNull()
@@ -75,31 +88,37 @@ def purchase_reason() -> Column:
 
 
 def prefix_purchases(lines: DataFrame, line: str = "line") -> DataFrame:
-    """The fast reader's view: fields 0 to 2, split at runs of spaces and tabs only.
+    """The fast reader's view: quantity and user id from fields split at spaces and tabs only.
 
     Nothing after the user id is examined, so a line ending right after it is
     accepted. Blank lines are still flagged by the general blank rule.
     """
-    return purchases(lines, line=line, upto=2, separator=SPACE_TAB_RUN)
+    return purchases(lines, line=line, fields=("quantity", "user_id"), separator=SPACE_TAB_RUN)
 
 
-def shoppers(lines: DataFrame, line: str = "line") -> DataFrame:
+def shoppers(
+    lines: DataFrame, line: str = "line", fields: tuple[str, ...] = USER_FIELDS, repair: bool = False
+) -> DataFrame:
     """Add typed user columns and the flags ``blank`` and ``valid``.
 
     A valid user line has integer text in field 0 and a field 3 (the country).
-    Email, language and country are kept exactly as written.
+    Email, language and country are kept exactly as written; ``repair=True``
+    replaces invalid UTF-8 in them, for lines read from files without repair.
+    ``fields`` names the typed columns to compute; user id and country are
+    always read.
     """
     text = F.col(line)
-    parts = split_fields(text, 3)
-    return lines.withColumns(
-        {
-            "blank": is_blank(text),
-            "user_id": strict_int(field(parts, 0)),
-            "email": field(parts, 1),
-            "language": field(parts, 2),
-            "country": field(parts, 3),
-        }
-    ).withColumn("valid", F.col("user_id").isNotNull() & F.col("country").isNotNull())
+    wanted = set(fields) | {"user_id", "country"}
+    readers = {
+        "user_id": lambda: field_int(text, 0),
+        "email": lambda: _text(field_text(text, 1), repair),
+        "language": lambda: _text(field_text(text, 2), repair),
+        "country": lambda: _text(field_text(text, 3), repair),
+    }
+    parsed = {"blank": is_blank(text)}
+    parsed.update({name: read() for name, read in readers.items() if name in wanted})
+    out = parse_once(lines, parsed)
+    return out.withColumn("valid", F.col("user_id").isNotNull() & F.col("country").isNotNull())
 
 
 def shopper_reason() -> Column:

@@ -54,6 +54,12 @@ def _relative_path(uri, folder: str):
     return uri.substr(F.instr(uri, marker) + F.lit(len(marker)), F.lit(1 << 30))
 
 
-def read_plain_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a file or folder as a single ``line`` column, for jobs that need no position."""
-    return spark.read.option("recursiveFileLookup", "true").text(path).select(F.make_valid_utf8("value").alias("line"))
+def read_plain_lines(spark: SparkSession, path: str, repair: bool = True) -> DataFrame:
+    """Lines of a file or folder as a single ``line`` column, for jobs that need no position.
+
+    With ``repair=False`` the bytes are kept as read: parsers that only need
+    integer fields, or that repair the few text fields they keep, skip a
+    per-line UTF-8 pass.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    return raw.select((F.make_valid_utf8("value") if repair else F.col("value")).alias("line"))
