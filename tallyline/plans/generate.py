@@ -3,35 +3,44 @@
 Rows come from ``spark.range`` and every random choice is a hash draw (see
 :mod:`tallyline.functions.draws`), so a seed fixes the output whatever the
 number of partitions or machines. Code lists (countries, languages, products)
-are small tables of fixed size: they are numbered in code order and broadcast
-to the generating tasks after their size has been checked.
+are small tables of fixed size: each is packed into one sorted array by a
+scalar subquery, checked for size, and indexed by the draw.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.draws import uniform_int
+from tallyline.functions.draws import row_digest, slot, uniform_int
 from tallyline.sinks.text import record_lines, write_lines
 from tallyline.sinks.workdir import new_run_dir
 from tallyline.sources.records import TRANSACTION_FIELDS, USER_FIELDS
 from tallyline.sources.tables import table
 from tallyline.sources.text import read_plain_lines
 
-# Code lists larger than this are not broadcast to the generating tasks.
+# Code lists larger than this are refused: they are meant to be small fixed lists.
 MAX_CODE_LIST = 100_000
 
 
-def _numbered(codes: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Number the rows of a small code list 0..n-1 in ``key`` order; returns the list and n."""
-    n = codes.count()
-    if n == 0:
-        raise ValueError("cannot draw from an empty code list")
-    if n > MAX_CODE_LIST:
-        raise ValueError(f"code list of {n} rows exceeds {MAX_CODE_LIST}; it is meant to be a small fixed list")
-    numbered = codes.withColumn("_idx", (F.row_number().over(Window.orderBy(key)) - 1).cast("int"))
-    return F.broadcast(numbered), n
+def _code_array(codes: DataFrame, *cols: str) -> Column:
+    """A small code list as one sorted array of structs, computed once as a scalar subquery.
+
+    Sorting by the first column numbers the codes independently of how the
+    list is stored. The array's size is checked inside the plan, so an empty
+    or oversized list fails the job instead of being shipped to every task.
+    """
+    packed = codes.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("codes")).scalar()
+    size = F.size(packed)
+    return F.when(
+        (size == 0) | (size > MAX_CODE_LIST),
+        F.raise_error(F.concat(F.lit("code list must hold 1 to " + str(MAX_CODE_LIST) + " rows, not "), size.cast("string"))),
+    ).otherwise(packed)
+
+
+def _pick(codes: Column, digest: Column, index: int) -> Column:
+    """The code list entry chosen uniformly for this row, by digest slot ``index``."""
+    return F.get(codes, (slot(digest, index) % F.size(codes)).cast("int"))
 
 
 def generate_users(
@@ -41,18 +50,20 @@ def generate_users(
 
     ``countries`` and ``languages`` are code lists with a ``code`` column.
     """
-    langs, n_langs = _numbered(languages.select(F.col("code").alias("language")), "language")
-    ctrs, n_ctrs = _numbered(countries.select(F.col("code").alias("country")), "country")
-    ids = spark.range(1, n + 1)
-    base = ids.select(
-        F.col("id").cast("int").alias("user_id"),
-        F.concat(F.lit("user"), F.col("id").cast("string"), F.lit("@example.com")).alias("email"),
-        uniform_int(seed, "language", F.col("id"), 0, n_langs).alias("_lang"),
-        uniform_int(seed, "country", F.col("id"), 0, n_ctrs).alias("_ctry"),
+    langs = _code_array(languages, "code")
+    ctrs = _code_array(countries, "code")
+    row = F.col("id")
+    digest = F.col("digest")
+    return (
+        spark.range(1, n + 1)
+        .withColumn("digest", row_digest(seed, row))
+        .select(
+            row.cast("int").alias("user_id"),
+            F.concat(F.lit("user"), row.cast("string"), F.lit("@example.com")).alias("email"),
+            _pick(langs, digest, 0).getField("code").alias("language"),
+            _pick(ctrs, digest, 1).getField("code").alias("country"),
+        )
     )
-    with_lang = base.join(langs, base["_lang"] == langs["_idx"]).drop("_idx")
-    with_both = with_lang.join(ctrs, with_lang["_ctry"] == ctrs["_idx"]).drop("_idx")
-    return with_both.select(*USER_FIELDS)
 
 
 def generate_transactions(
@@ -63,15 +74,20 @@ def generate_transactions(
     ``products`` has ``product`` and ``price``; the price is the product's
     unit price, not multiplied by the quantity.
     """
-    catalog, n_products = _numbered(products.select("product", "price"), "product")
-    ids = spark.range(1, n + 1)
-    base = ids.select(
-        F.col("id").cast("int").alias("transaction_id"),
-        uniform_int(seed, "quantity", F.col("id"), 1, 5).alias("quantity"),
-        uniform_int(seed, "user_id", F.col("id"), 1, users + 1).alias("user_id"),
-        uniform_int(seed, "product", F.col("id"), 0, n_products).alias("_prod"),
+    catalog = _code_array(products, "product", "price")
+    row = F.col("id")
+    digest = F.col("digest")
+    drawn = (
+        spark.range(1, n + 1)
+        .withColumn("digest", row_digest(seed, row))
+        .select(
+            row.cast("int").alias("transaction_id"),
+            uniform_int(digest, 0, 1, 5).alias("quantity"),
+            uniform_int(digest, 1, 1, users + 1).alias("user_id"),
+            _pick(catalog, digest, 2).alias("item"),
+        )
     )
-    return base.join(catalog, base["_prod"] == catalog["_idx"]).select(*TRANSACTION_FIELDS)
+    return drawn.select("transaction_id", "quantity", "user_id", "item.price", "item.product")
 
 
 def write_records(df: DataFrame, cols, path: str, mode: str = "errorifexists") -> None:
@@ -136,7 +152,7 @@ def generated_countries_by_quantity_from_tables(spark: SparkSession, folder: str
 # Reference statements in DuckDB SQL over the code lists, with the default
 # parameters (seed 42; 1,000 users; 10,000,000 transactions).
 
-_DRAW = "(('0x' || substr(md5('42:{name}:' || id), 1, 8))::UBIGINT % {n})"
+_DRAW = "(('0x' || substr(md5('42:' || id), {start}, 8))::UBIGINT % {n})"
 
 GENERATE_USERS_SQL = f"""
 WITH ids AS (SELECT range AS id FROM range(1, 1001)),
@@ -145,8 +161,8 @@ ctrs AS (SELECT code, row_number() OVER (ORDER BY code) - 1 AS idx FROM country_
 SELECT CAST(id AS INTEGER) AS user_id, 'user' || id || '@example.com' AS email,
        l.code AS language, c.code AS country
 FROM ids
-JOIN langs l ON l.idx = {_DRAW.format(name="language", n="(SELECT count(*) FROM language_codes)")}
-JOIN ctrs c ON c.idx = {_DRAW.format(name="country", n="(SELECT count(*) FROM country_codes)")}
+JOIN langs l ON l.idx = {_DRAW.format(start=1, n="(SELECT count(*) FROM language_codes)")}
+JOIN ctrs c ON c.idx = {_DRAW.format(start=9, n="(SELECT count(*) FROM country_codes)")}
 """
 
 _TRANSACTIONS_CTE = f"""
@@ -154,10 +170,10 @@ WITH ids AS (SELECT range AS id FROM range(1, 10000001)),
 cat AS (SELECT product, price, row_number() OVER (ORDER BY product) - 1 AS idx FROM product_prices),
 tx AS (
   SELECT CAST(id AS INTEGER) AS transaction_id,
-         CAST(1 + {_DRAW.format(name="quantity", n="4")} AS INTEGER) AS quantity,
-         CAST(1 + {_DRAW.format(name="user_id", n="1000")} AS INTEGER) AS user_id,
+         CAST(1 + {_DRAW.format(start=1, n="4")} AS INTEGER) AS quantity,
+         CAST(1 + {_DRAW.format(start=9, n="1000")} AS INTEGER) AS user_id,
          cat.price, cat.product
-  FROM ids JOIN cat ON cat.idx = {_DRAW.format(name="product", n="(SELECT count(*) FROM product_prices)")})
+  FROM ids JOIN cat ON cat.idx = {_DRAW.format(start=17, n="(SELECT count(*) FROM product_prices)")})
 """
 
 GENERATE_TRANSACTIONS_SQL = _TRANSACTIONS_CTE + "SELECT transaction_id, quantity, user_id, price, product FROM tx"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -54,6 +55,8 @@ def duck_rows(sql: str, tables: dict) -> list[tuple]:
 
 
 def _norm(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         return round(value, 9) if not math.isnan(value) else "nan"
     if isinstance(value, (list, tuple)):
