@@ -123,21 +123,35 @@ def generated_countries_by_quantity(
 
 
 def read_generated_users(spark: SparkSession, path: str) -> DataFrame:
-    """Read generated user text back with the user line rules."""
+    """Read generated user text back with the user line rules; a bad line fails the job."""
     from tallyline.plans.ingest import users_ingest
 
     return users_ingest(read_plain_lines(spark, path))
 
 
-# Runners over a folder of Parquet tables (code lists).
+def read_generated_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read generated transaction text back with the transaction line rules; a bad line fails the job."""
+    from tallyline.plans.ingest import transactions_ingest
+
+    return transactions_ingest(read_plain_lines(spark, path))
+
+
+# Runners over a folder of Parquet tables (code lists). The generators write
+# their text to a fresh folder under the shared checkpoint folder and return
+# the rows read back from it, so the written form is what gets checked.
 
 
 def generate_users_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return generate_users(spark, table(spark, folder, "country_codes"), table(spark, folder, "language_codes"))
+    out = new_run_dir(spark, "generated-users")
+    users = generate_users(spark, table(spark, folder, "country_codes"), table(spark, folder, "language_codes"))
+    write_records(users, USER_FIELDS, out)
+    return read_generated_users(spark, out)
 
 
 def generate_transactions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return generate_transactions(spark, table(spark, folder, "product_prices"))
+    out = new_run_dir(spark, "generated-transactions")
+    write_records(generate_transactions(spark, table(spark, folder, "product_prices")), TRANSACTION_FIELDS, out)
+    return read_generated_transactions(spark, out)
 
 
 def generated_countries_by_quantity_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,30 +94,10 @@ def transactions_dedup(purchase_lines: DataFrame) -> DataFrame:
 # Runners over a folder of Parquet tables.
 
 
-def users_ingest_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return users_ingest(table(spark, folder, "shopper_lines"))
-
-
-def transactions_ingest_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return transactions_ingest(table(spark, folder, "purchase_lines"))
-
-
 def transactions_ingest_prefix_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return transactions_ingest_prefix(table(spark, folder, "purchase_lines"))
 
 
-def users_quarantine_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return users_quarantine(table(spark, folder, "shopper_lines"))[1]
-
-
-def transactions_quarantine_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return transactions_quarantine(table(spark, folder, "purchase_lines"))[1]
-
-
-def transactions_dedup_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return transactions_dedup(table(spark, folder, "purchase_lines"))
-
-
 # Reference statements in DuckDB SQL (line rules as in the purchase jobs).
 
 USERS_QUARANTINE_SQL = LINE_RULES_SQL + """

@@ -312,16 +312,6 @@ def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table(spark, folder, name)
 
 
-def countries_by_quantity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return countries_by_quantity(_lines(spark, folder, "purchase_lines"), _lines(spark, folder, "shopper_lines"))
-
-
-def countries_by_quantity_prefix_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return countries_by_quantity(
-        _lines(spark, folder, "purchase_lines"), _lines(spark, folder, "shopper_lines"), reader="prefix"
-    )
-
-
 def countries_by_quantity_valid_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return countries_by_quantity_valid(_lines(spark, folder, "purchase_lines"), _lines(spark, folder, "shopper_lines"))
 

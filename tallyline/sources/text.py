@@ -63,3 +63,29 @@ def read_plain_lines(spark: SparkSession, path: str, repair: bool = True) -> Dat
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
     return raw.select((F.make_valid_utf8("value") if repair else F.col("value")).alias("line"))
+
+
+def _written_pairs(spark: SparkSession, path: str, pattern: str, form: str) -> DataFrame:
+    from tallyline.operators.guards import fail_when
+
+    raw = spark.read.text(path)
+    checked = fail_when(raw, ~F.col("value").rlike(pattern), F.concat(F.lit(f"not a {form} line: "), F.col("value")))
+    return checked.select(
+        F.regexp_extract("value", pattern, 1).alias("first"),
+        F.regexp_extract("value", pattern, 2).alias("second"),
+    )
+
+
+def read_tuple_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines written as ``(first,second)``, split back into text columns ``first`` and ``second``.
+
+    The first part is written without escaping and may itself hold commas or
+    parentheses, while the second is a number, so the split is at the last
+    comma. A line of any other shape fails the job.
+    """
+    return _written_pairs(spark, path, r"^\((.*),([^,]*)\)$", "(first,second)")
+
+
+def read_key_value_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines written as ``key<TAB>value``, split at the last tab into ``first`` and ``second``."""
+    return _written_pairs(spark, path, r"^(.*)\t([^\t]*)$", "key<TAB>value")

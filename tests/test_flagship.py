@@ -147,3 +147,33 @@ def test_plan_parses_each_line_once_and_stays_in_the_jvm(spark):
     assert plan.count("Generate inline") == 3  # purchases once, users once for the join and once for the check
     # quantity and user id per purchase line; user id and country per user line, in each of the two user scans
     assert plan.count("regexp_extract") == 6
+
+
+def _line_tables(spark, folder, tx_lines, user_lines):
+    lines_df(spark, tx_lines).write.parquet(os.path.join(folder, "purchase_lines.parquet"))
+    lines_df(spark, user_lines).write.parquet(os.path.join(folder, "shopper_lines.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        jobs.countries_by_quantity_from_tables,
+        jobs.countries_by_quantity_prefix_from_tables,
+        jobs.countries_by_quantity_tuples_from_tables,
+    ],
+)
+def test_table_runners_write_and_read_back_the_golden_result(spark, scratch, run):
+    folder = _line_tables(spark, scratch, TRANSACTIONS + ["", " \t "], USERS)
+    got = run(spark, folder)
+    assert [(f.name, f.dataType.simpleString()) for f in got.schema.fields] == [
+        ("quantity", "int"),
+        ("country_count", "bigint"),
+    ]
+    assert result(got) == GOLDEN
+
+
+def test_table_runner_fails_on_a_header_line(spark, scratch):
+    folder = _line_tables(spark, scratch, ["transaction_id\tquantity\tuser_id\tprice\tproduct"] + TRANSACTIONS, USERS)
+    with pytest.raises(PySparkException):
+        jobs.countries_by_quantity_tuples_from_tables(spark, folder).collect()

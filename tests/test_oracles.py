@@ -9,13 +9,13 @@ import pandas as pd
 import pytest
 
 from conftest import assert_same
-from tallyline.plans import feed, ingest, purchases, words
+from tallyline.plans import feed, ingest, jobs, purchases, words
 
 TABLES = ("purchase_lines", "shopper_lines", "doc_lines", "purchase_feed", "country_codes", "language_codes", "product_prices")
 
 # name -> (runner over a table folder, reference SQL)
 CASES = {
-    "countries_by_quantity_valid": (purchases.countries_by_quantity_valid_from_tables, purchases.COUNTRIES_BY_QUANTITY_VALID_SQL),
+    "countries_by_quantity_valid": (jobs.countries_by_quantity_valid_from_tables, purchases.COUNTRIES_BY_QUANTITY_VALID_SQL),
     "quantity_country_pairs": (purchases.quantity_country_pairs_from_tables, purchases.QUANTITY_COUNTRY_PAIRS_SQL),
     "quantity_country_counts": (purchases.quantity_country_counts_from_tables, purchases.QUANTITY_COUNTRY_COUNTS_SQL),
     "transactions_by_country": (purchases.transactions_by_country_from_tables, purchases.TRANSACTIONS_BY_COUNTRY_SQL),
@@ -32,10 +32,11 @@ CASES = {
     "users_by_country": (purchases.users_by_country_from_tables, purchases.USERS_BY_COUNTRY_SQL),
     "top_countries_by_buyers": (purchases.top_countries_by_buyers_from_tables, purchases.TOP_COUNTRIES_BY_BUYERS_SQL),
     "hot_buyers": (purchases.hot_buyers_from_tables, purchases.HOT_BUYERS_SQL),
-    "users_quarantine": (ingest.users_quarantine_from_tables, ingest.USERS_QUARANTINE_SQL),
-    "transactions_quarantine": (ingest.transactions_quarantine_from_tables, ingest.TRANSACTIONS_QUARANTINE_SQL),
-    "transactions_dedup": (ingest.transactions_dedup_from_tables, ingest.TRANSACTIONS_DEDUP_SQL),
+    "users_quarantine": (jobs.users_quarantine_from_tables, ingest.USERS_QUARANTINE_SQL),
+    "transactions_quarantine": (jobs.transactions_quarantine_from_tables, ingest.TRANSACTIONS_QUARANTINE_SQL),
+    "transactions_dedup": (jobs.transactions_dedup_from_tables, ingest.TRANSACTIONS_DEDUP_SQL),
     "word_count": (words.word_count_from_tables, words.WORD_COUNT_SQL),
+    "word_count_tuples": (jobs.word_count_tuples_from_tables, words.WORD_COUNT_SQL),
     "word_count_by_source": (words.word_count_by_source_from_tables, words.WORD_COUNT_BY_SOURCE_SQL),
     "word_count_top_k": (words.word_count_top_k_from_tables, words.WORD_COUNT_TOP_K_SQL),
     "word_stats": (words.word_stats_from_tables, words.WORD_STATS_SQL),
