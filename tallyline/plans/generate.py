@@ -4,7 +4,7 @@ Rows come from ``spark.range`` and every random choice is a hash draw (see
 :mod:`tallyline.functions.draws`), so a seed fixes the output whatever the
 number of partitions or machines. Code lists (countries, languages, products)
 are small tables of fixed size: each is packed into one sorted array by a
-scalar subquery, checked for size, and indexed by the draw.
+scalar subquery after its size is checked, and indexed by the draw.
 """
 
 from __future__ import annotations
@@ -23,24 +23,24 @@ from tallyline.sources.text import read_plain_lines
 MAX_CODE_LIST = 100_000
 
 
-def _code_array(codes: DataFrame, *cols: str) -> Column:
-    """A small code list as one sorted array of structs, computed once as a scalar subquery.
+def _code_array(codes: DataFrame, *cols: str) -> tuple[Column, int]:
+    """A small code list as ``(one sorted array of structs, its size)``.
 
-    Sorting by the first column numbers the codes independently of how the
-    list is stored. The array's size is checked inside the plan, so an empty
-    or oversized list fails the job instead of being shipped to every task.
+    The list's size is checked first, with a count, so an empty or oversized
+    list fails before anything is generated and is never shipped to a task.
+    The array itself is a scalar subquery, computed once per job; sorting by
+    the first column numbers the codes independently of how the list is stored.
     """
-    packed = codes.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("codes")).scalar()
-    size = F.size(packed)
-    return F.when(
-        (size == 0) | (size > MAX_CODE_LIST),
-        F.raise_error(F.concat(F.lit("code list must hold 1 to " + str(MAX_CODE_LIST) + " rows, not "), size.cast("string"))),
-    ).otherwise(packed)
+    size = codes.count()
+    if not 0 < size <= MAX_CODE_LIST:
+        raise ValueError(f"code list must hold 1 to {MAX_CODE_LIST} rows, not {size}")
+    return codes.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("codes")).scalar(), size
 
 
-def _pick(codes: Column, digest: Column, index: int) -> Column:
+def _pick(codes: tuple[Column, int], digest: Column, index: int) -> Column:
     """The code list entry chosen uniformly for this row, by digest slot ``index``."""
-    return F.get(codes, (slot(digest, index) % F.size(codes)).cast("int"))
+    packed, size = codes
+    return F.get(packed, (slot(digest, index) % F.lit(size)).cast("int"))
 
 
 def generate_users(

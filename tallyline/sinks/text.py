@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.guards import fail_when
 
 
 def _text(col: Column | str) -> Column:
@@ -39,11 +38,15 @@ def report_lines(df: DataFrame, template: str, cols: list[str] | tuple[str, ...]
 
 
 def _lines(df: DataFrame, cols: list[str], rendered: Column) -> DataFrame:
+    # The null check sits in the same projection as the rendering: the line is
+    # always needed, so the check always runs, and unlike a filter it cannot be
+    # pushed below the projection that computes the fields, which would
+    # compute every field twice.
     any_null = F.lit(False)
     for c in cols:
         any_null = any_null | F.col(c).isNull()
-    checked = fail_when(df, any_null, F.concat(F.lit("null field in a row to write: "), F.to_json(F.struct(*cols))))
-    return checked.select(rendered.alias("value"))
+    message = F.concat(F.lit("null field in a row to write: "), F.to_json(F.struct(*cols)))
+    return df.select(F.when(any_null, F.raise_error(message)).otherwise(rendered).alias("value"))
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
