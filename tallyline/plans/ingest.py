@@ -91,6 +91,24 @@ def transactions_dedup(purchase_lines: DataFrame) -> DataFrame:
     )
 
 
+def transaction_lines_by_source(purchase_lines: DataFrame) -> DataFrame:
+    """Per transaction file: its stored rows, and how many are blank, invalid, valid and full.
+
+    Invalid means not blank and not valid. Full lines are also valid, so
+    ``blank_lines + invalid_lines + valid_lines == line_count``. Rows loaded
+    twice count twice. One partial aggregate per task, so a file holding a
+    large share of all lines adds one row per task to the shuffle.
+    """
+    tx = purchases(purchase_lines)
+    return tx.groupBy("src").agg(
+        F.count("*").alias("line_count"),
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if(~F.col("blank") & ~F.col("valid")).alias("invalid_lines"),
+        F.count_if("valid").alias("valid_lines"),
+        F.count_if("full").alias("full_lines"),
+    )
+
+
 # Runners over a folder of Parquet tables.
 
 
@@ -98,8 +116,22 @@ def transactions_ingest_prefix_from_tables(spark: SparkSession, folder: str) ->
     return transactions_ingest_prefix(table(spark, folder, "purchase_lines"))
 
 
+def transaction_lines_by_source_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return transaction_lines_by_source(table(spark, folder, "purchase_lines"))
+
+
 # Reference statements in DuckDB SQL (line rules as in the purchase jobs).
 
+TRANSACTION_LINES_BY_SOURCE_SQL = LINE_RULES_SQL + """
+SELECT src, count(*) AS line_count,
+       count(*) FILTER (WHERE blank) AS blank_lines,
+       count(*) FILTER (WHERE NOT blank AND (quantity IS NULL OR user_id IS NULL)) AS invalid_lines,
+       count(*) FILTER (WHERE NOT blank AND quantity IS NOT NULL AND user_id IS NOT NULL) AS valid_lines,
+       count(*) FILTER (WHERE NOT blank AND quantity IS NOT NULL AND user_id IS NOT NULL AND transaction_id IS NOT NULL
+                        AND price IS NOT NULL AND product IS NOT NULL) AS full_lines
+FROM p_typed GROUP BY src
+"""
+
 USERS_QUARANTINE_SQL = LINE_RULES_SQL + """
 SELECT src, line_no, line,
        CASE WHEN blank THEN 'blank' WHEN user_id IS NULL THEN 'bad_user_id' ELSE 'no_country' END AS reason

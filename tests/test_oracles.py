@@ -35,6 +35,7 @@ CASES = {
     "users_quarantine": (jobs.users_quarantine_from_tables, ingest.USERS_QUARANTINE_SQL),
     "transactions_quarantine": (jobs.transactions_quarantine_from_tables, ingest.TRANSACTIONS_QUARANTINE_SQL),
     "transactions_dedup": (jobs.transactions_dedup_from_tables, ingest.TRANSACTIONS_DEDUP_SQL),
+    "transaction_lines_by_source": (ingest.transaction_lines_by_source_from_tables, ingest.TRANSACTION_LINES_BY_SOURCE_SQL),
     "word_count": (words.word_count_from_tables, words.WORD_COUNT_SQL),
     "word_count_tuples": (jobs.word_count_tuples_from_tables, words.WORD_COUNT_SQL),
     "word_count_by_source": (words.word_count_by_source_from_tables, words.WORD_COUNT_BY_SOURCE_SQL),
