@@ -69,6 +69,11 @@ def word_stats(doc_lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_containing(doc_lines: DataFrame, needle: str) -> DataFrame:
+    """The lines holding ``needle`` as a literal, case-sensitive substring (no pattern syntax)."""
+    return doc_lines.filter(F.col("line").contains(needle))
+
+
 def line_match_counts(doc_lines: DataFrame, needles: tuple[str, str] = ("a", "b")) -> DataFrame:
     """Lines containing each needle, case-sensitively, in one pass over the input.
 

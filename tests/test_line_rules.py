@@ -116,3 +116,14 @@ def test_random_lines_match_python(spark, lines):
         assert row["u"] == py_int(py_field(line, 2)), line
         assert row["c"] == py_field(line, 3), line
         assert list(row["tok"]) == py_tokens(line), line
+
+
+def test_lines_containing_is_literal_and_case_sensitive(spark):
+    from tallyline.plans.words import line_match_counts, lines_containing
+
+    lines = spark.createDataFrame([(s,) for s in ["aa", "ab", "A", "a.b", "", "x.y"]], "line string")
+    assert sorted(r[0] for r in lines_containing(lines, "a").collect()) == ["a.b", "aa", "ab"]
+    assert sorted(r[0] for r in lines_containing(lines, ".").collect()) == ["a.b", "x.y"]
+    assert lines_containing(lines, "b").count() == 2
+    assert tuple(line_match_counts(lines).first()) == (3, 2)
+    assert tuple(line_match_counts(lines.limit(0)).first()) == (0, 0)
