@@ -61,10 +61,12 @@ def purchases(
         "price": lambda: field_int(text, 3, separator),
         "product": lambda: _text(field_text(text, 4, separator), repair),
     }
-    parsed = {"blank": is_blank(text)}
-    parsed.update({name: read() for name, read in readers.items() if name in wanted})
-    out = parse_once(lines, parsed)
-    out = out.withColumn("valid", ~F.col("blank") & F.col("quantity").isNotNull() & F.col("user_id").isNotNull())
+    out = parse_once(lines, {name: read() for name, read in readers.items() if name in wanted})
+    readable = F.col("quantity").isNotNull() & F.col("user_id").isNotNull()
+    # A blank line has no fields, so a line with readable fields is never blank
+    # and the blank test runs only on the few lines that fail to parse.
+    out = out.withColumn("blank", F.when(readable, F.lit(False)).otherwise(is_blank(text)))
+    out = out.withColumn("valid", readable)
     if wanted >= set(TRANSACTION_FIELDS):
         out = out.withColumn(
             "full",
@@ -115,10 +117,11 @@ def shoppers(
         "language": lambda: _text(field_text(text, 2), repair),
         "country": lambda: _text(field_text(text, 3), repair),
     }
-    parsed = {"blank": is_blank(text)}
-    parsed.update({name: read() for name, read in readers.items() if name in wanted})
-    out = parse_once(lines, parsed)
-    return out.withColumn("valid", F.col("user_id").isNotNull() & F.col("country").isNotNull())
+    out = parse_once(lines, {name: read() for name, read in readers.items() if name in wanted})
+    valid = F.col("user_id").isNotNull() & F.col("country").isNotNull()
+    # As for purchases: a line with a readable id is never blank.
+    out = out.withColumn("blank", F.when(F.col("user_id").isNotNull(), F.lit(False)).otherwise(is_blank(text)))
+    return out.withColumn("valid", valid)
 
 
 def shopper_reason() -> Column:
