@@ -109,6 +109,33 @@ def transaction_lines_by_source(purchase_lines: DataFrame) -> DataFrame:
     )
 
 
+def transaction_resends(purchase_lines: DataFrame) -> DataFrame:
+    """Full transaction lines stored under two or more file names, to trace resent files.
+
+    One row per such line text: its transaction id, ``file_count`` (distinct
+    file names holding it), ``row_count`` (stored rows, so a row loaded twice
+    in one file counts twice) and the first and last file name in code point
+    order. Counts and bounds are computed with partial aggregates instead of
+    collecting file names, so a line held by very many files still yields
+    one small row.
+    """
+    full = purchases(purchase_lines).filter("full")
+    per_file = full.groupBy("line", "src").agg(
+        F.min("transaction_id").alias("transaction_id"), F.count("*").alias("rows")
+    )
+    return (
+        per_file.groupBy("line")
+        .agg(
+            F.min("transaction_id").alias("transaction_id"),
+            F.count("*").alias("file_count"),
+            F.sum("rows").alias("row_count"),
+            F.min("src").alias("first_src"),
+            F.max("src").alias("last_src"),
+        )
+        .filter(F.col("file_count") >= 2)
+    )
+
+
 # Runners over a folder of Parquet tables.
 
 
@@ -120,8 +147,18 @@ def transaction_lines_by_source_from_tables(spark: SparkSession, folder: str) ->
     return transaction_lines_by_source(table(spark, folder, "purchase_lines"))
 
 
+def transaction_resends_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return transaction_resends(table(spark, folder, "purchase_lines"))
+
+
 # Reference statements in DuckDB SQL (line rules as in the purchase jobs).
 
+TRANSACTION_RESENDS_SQL = LINE_RULES_SQL + """
+SELECT line, min(transaction_id) AS transaction_id, count(DISTINCT src) AS file_count, count(*) AS row_count,
+       min(src) AS first_src, max(src) AS last_src
+FROM pf GROUP BY line HAVING count(DISTINCT src) >= 2
+"""
+
 TRANSACTION_LINES_BY_SOURCE_SQL = LINE_RULES_SQL + """
 SELECT src, count(*) AS line_count,
        count(*) FILTER (WHERE blank) AS blank_lines,

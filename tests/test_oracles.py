@@ -36,6 +36,7 @@ CASES = {
     "transactions_quarantine": (jobs.transactions_quarantine_from_tables, ingest.TRANSACTIONS_QUARANTINE_SQL),
     "transactions_dedup": (jobs.transactions_dedup_from_tables, ingest.TRANSACTIONS_DEDUP_SQL),
     "transaction_lines_by_source": (ingest.transaction_lines_by_source_from_tables, ingest.TRANSACTION_LINES_BY_SOURCE_SQL),
+    "transaction_resends": (ingest.transaction_resends_from_tables, ingest.TRANSACTION_RESENDS_SQL),
     "word_count": (words.word_count_from_tables, words.WORD_COUNT_SQL),
     "word_count_tuples": (jobs.word_count_tuples_from_tables, words.WORD_COUNT_SQL),
     "word_count_by_source": (words.word_count_by_source_from_tables, words.WORD_COUNT_BY_SOURCE_SQL),
@@ -76,6 +77,7 @@ def build_tables(folder: str) -> None:
         ("b.tsv", 1, "1\t1\t1\t300\tjumper"),
         ("b.tsv", 2, "9\t1\t2147483648\t300\tjumper"),
         ("b.tsv", 3, "10\t3\t8\t100\tshirt"),
+        ("c.tsv", 1, "10\t3\t8\t100\tshirt"),
     ]
     shopper = [
         ("u.tsv", 1, "1\tu1@example.com\ten\tUS"),
