@@ -103,8 +103,17 @@ def dedup_transactions(feed: DataFrame, output_path: str, checkpoint: str, avail
     return _start(seen.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
+def _static_side(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the checkpoint folder.
+
+    The static side of a stream-static join is otherwise re-evaluated in every
+    micro-batch, which here would parse all user lines again each time.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _known_countries(users: DataFrame) -> DataFrame:
-    return valid_users(users).select("user_id", "country").distinct()
+    return _static_side(valid_users(users).select("user_id", "country").distinct())
 
 
 def countries_by_quantity(
@@ -131,7 +140,7 @@ def orphan_transactions(
     feed: DataFrame, shopper_lines: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Flag valid transaction messages whose buyer has no valid user line, as they arrive."""
-    known = valid_users(shopper_lines).select("user_id").distinct().withColumn("_known", F.lit(True))
+    known = _static_side(valid_users(shopper_lines).select("user_id").distinct().withColumn("_known", F.lit(True)))
     valid = messages(feed).filter("valid").select(*MESSAGE_KEYS, "transaction_id", "user_id")
     orphans = valid.join(known, "user_id", "left").filter(F.col("_known").isNull())
     out = orphans.select(*MESSAGE_KEYS, "transaction_id", "user_id")
