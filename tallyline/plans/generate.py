@@ -163,7 +163,7 @@ def generated_countries_by_quantity_from_tables(spark: SparkSession, folder: str
     )
 
 
-# Reference statements in DuckDB SQL over the code lists, with the default
+# DuckDB statements of what the generators return, over the code lists, with the default
 # parameters (seed 42; 1,000 users; 10,000,000 transactions).
 
 _DRAW = "(('0x' || substr(md5('42:' || id), {start}, 8))::UBIGINT % {n})"

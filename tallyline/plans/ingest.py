@@ -151,7 +151,7 @@ def transaction_resends_from_tables(spark: SparkSession, folder: str) -> DataFra
     return transaction_resends(table(spark, folder, "purchase_lines"))
 
 
-# Reference statements in DuckDB SQL (line rules as in the purchase jobs).
+# DuckDB statements of what each job returns (line rules as in the purchase jobs).
 
 TRANSACTION_RESENDS_SQL = LINE_RULES_SQL + """
 SELECT line, min(transaction_id) AS transaction_id, count(DISTINCT src) AS file_count, count(*) AS row_count,

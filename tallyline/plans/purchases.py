@@ -388,7 +388,7 @@ def hot_buyers_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return hot_buyers(_lines(spark, folder, "purchase_lines"))
 
 
-# Reference statements of what each job returns, in DuckDB SQL over tables
+# DuckDB statements of what each job returns, over tables
 # registered under their own names (purchase_lines, shopper_lines). They apply
 # the same line rules with a full split, and serve as test oracles.
 

@@ -172,7 +172,7 @@ def approx_top_words_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_words(_docs(spark, folder))
 
 
-# Reference statements in DuckDB SQL over doc_lines, used as test oracles.
+# DuckDB statements of what each job returns, over doc_lines; the tests compare the jobs with them.
 
 TOKENS_SQL = """
 WITH toks AS (

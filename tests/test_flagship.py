@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tallyline.plans import jobs, purchases
 
-# Made-up users and transactions mixing tabs with runs of spaces, as the reference's own test files do.
+# Made-up users and transactions that mix tabs with runs of spaces.
 USERS = ["1\tu1@example.com     EN\tUS", "2   u2@example.com    FR  FR", "3\tu3@example.com\t    EN\tGB"]
 TRANSACTIONS = [
     "1\t1\t1\t300\tjumper",

@@ -1,4 +1,4 @@
-"""Every job with a reference statement, compared with DuckDB on built tables and on the test tables."""
+"""Every job with a DuckDB statement of its result, compared with DuckDB on built tables and on the test tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tallyline.plans import feed, ingest, jobs, purchases, words
 
 TABLES = ("purchase_lines", "shopper_lines", "doc_lines", "purchase_feed", "country_codes", "language_codes", "product_prices")
 
-# name -> (runner over a table folder, reference SQL)
+# name -> (runner over a table folder, DuckDB statement of its result)
 CASES = {
     "countries_by_quantity_valid": (jobs.countries_by_quantity_valid_from_tables, purchases.COUNTRIES_BY_QUANTITY_VALID_SQL),
     "quantity_country_pairs": (purchases.quantity_country_pairs_from_tables, purchases.QUANTITY_COUNTRY_PAIRS_SQL),

@@ -15,6 +15,7 @@ def _write(folder, rel, data: bytes):
 
 
 def test_reader_laws(spark, scratch):
+    # Made-up files; the byte 0xFF is a deliberately corrupted UTF-8 sequence.
     _write(scratch, "a/one.txt", b"\xef\xbb\xbffirst\r\nsecond\rthird\n\nbad\xffbyte\n")
     _write(scratch, "a/b/two.txt", b"x\n\n")
     _write(scratch, "three.txt", b"no newline at end")
