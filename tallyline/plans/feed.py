@@ -56,6 +56,53 @@ def late_messages(feed: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
+def feed_quality_by_partition(feed: DataFrame) -> DataFrame:
+    """Per topic partition: messages, what their values are, and how many are redeliveries.
+
+    Values are counted as tombstones (null), blank, invalid (not blank but no
+    readable quantity and user id), valid and full (valid with all five fields
+    readable, so full messages are also counted as valid). A redelivery is a
+    message equal in key, value and creation time to an earlier one of the
+    same partition; ``redelivered`` counts every copy after the first.
+
+    Messages are first grouped by the whole message, with a map-side partial
+    count, so the flags travel through one shuffle as booleans and each
+    partition's totals come from the much smaller grouped rows.
+    """
+    typed = jobs.messages(feed).select(
+        "kafka_partition",
+        "msg_key",
+        "msg_value",
+        "created_at",
+        "tombstone",
+        "blank",
+        (~F.col("tombstone") & ~F.col("blank") & ~F.col("valid")).alias("invalid"),
+        "valid",
+        "full",
+    )
+    flags = ("tombstone", "blank", "invalid", "valid", "full")
+    copies = typed.groupBy("kafka_partition", "msg_key", "msg_value", "created_at").agg(
+        F.count("*").alias("n"), *[F.max(c).alias(c) for c in flags]
+    )
+
+    def messages_where(flag: str):
+        return F.sum(F.when(F.col(flag), F.col("n")).otherwise(F.lit(0)))
+
+    return copies.groupBy("kafka_partition").agg(
+        F.sum("n").alias("messages"),
+        messages_where("tombstone").alias("tombstones"),
+        messages_where("blank").alias("blank_values"),
+        messages_where("invalid").alias("invalid_values"),
+        messages_where("valid").alias("valid_values"),
+        messages_where("full").alias("full_values"),
+        F.sum(F.col("n") - 1).alias("redelivered"),
+    )
+
+
+def feed_quality_by_partition_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_quality_by_partition(table(spark, folder, "purchase_feed"))
+
+
 def late_messages_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return late_messages(table(spark, folder, "purchase_feed"))
 
@@ -174,3 +221,28 @@ STREAM_ORPHAN_TRANSACTIONS_SQL = _FEED_RULES_SQL + _USER_RULES_SQL + """
 SELECT kafka_partition, kafka_offset, created_at, transaction_id, user_id
 FROM mv WHERE user_id NOT IN (SELECT user_id FROM uv)
 """
+
+FEED_QUALITY_BY_PARTITION_SQL = _FEED_RULES_SQL + """
+, flags AS (
+  SELECT kafka_partition, tombstone, blank,
+         NOT tombstone AND NOT blank AND (quantity IS NULL OR user_id IS NULL) AS is_invalid,
+         NOT tombstone AND NOT blank AND quantity IS NOT NULL AND user_id IS NOT NULL AS is_valid,
+         NOT tombstone AND NOT blank AND quantity IS NOT NULL AND user_id IS NOT NULL
+           AND transaction_id IS NOT NULL AND price IS NOT NULL AND product IS NOT NULL AS is_full
+  FROM mt),
+totals AS (
+  SELECT kafka_partition, count(*) AS messages,
+         count(*) FILTER (WHERE tombstone) AS tombstones,
+         count(*) FILTER (WHERE blank) AS blank_values,
+         count(*) FILTER (WHERE is_invalid) AS invalid_values,
+         count(*) FILTER (WHERE is_valid) AS valid_values,
+         count(*) FILTER (WHERE is_full) AS full_values
+  FROM flags GROUP BY kafka_partition),
+copies AS (
+  SELECT kafka_partition, CAST(sum(n - 1) AS BIGINT) AS redelivered
+  FROM (SELECT kafka_partition, count(*) AS n FROM purchase_feed
+        GROUP BY kafka_partition, msg_key, msg_value, created_at)
+  GROUP BY kafka_partition)
+SELECT kafka_partition, messages, tombstones, blank_values, invalid_values, valid_values, full_values, redelivered
+FROM totals JOIN copies USING (kafka_partition)
+"""

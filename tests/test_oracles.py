@@ -45,6 +45,7 @@ CASES = {
     "line_match_counts": (words.line_match_counts_from_tables, words.LINE_MATCH_COUNTS_SQL),
     "line_match_counts_by_source": (words.line_match_counts_by_source_from_tables, words.LINE_MATCH_COUNTS_BY_SOURCE_SQL),
     "late_messages": (feed.late_messages_from_tables, feed.LATE_MESSAGES_SQL),
+    "feed_quality_by_partition": (feed.feed_quality_by_partition_from_tables, feed.FEED_QUALITY_BY_PARTITION_SQL),
     "stream_transactions_ingest": (feed.stream_transactions_ingest_from_tables, feed.STREAM_TRANSACTIONS_INGEST_SQL),
     "stream_transactions_dedup": (feed.stream_transactions_dedup_from_tables, feed.STREAM_TRANSACTIONS_DEDUP_SQL),
     "stream_countries_by_quantity": (feed.stream_countries_by_quantity_from_tables, feed.STREAM_COUNTRIES_BY_QUANTITY_SQL),
