@@ -143,23 +143,25 @@ def read_generated_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 def generate_users_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "generated-users")
-    users = generate_users(spark, table(spark, folder, "country_codes"), table(spark, folder, "language_codes"))
+    countries = table(spark, folder, "country_codes", spread_rows=False)
+    users = generate_users(spark, countries, table(spark, folder, "language_codes", spread_rows=False))
     write_records(users, USER_FIELDS, out)
     return read_generated_users(spark, out)
 
 
 def generate_transactions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "generated-transactions")
-    write_records(generate_transactions(spark, table(spark, folder, "product_prices")), TRANSACTION_FIELDS, out)
+    products = table(spark, folder, "product_prices", spread_rows=False)
+    write_records(generate_transactions(spark, products), TRANSACTION_FIELDS, out)
     return read_generated_transactions(spark, out)
 
 
 def generated_countries_by_quantity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return generated_countries_by_quantity(
         spark,
-        table(spark, folder, "country_codes"),
-        table(spark, folder, "language_codes"),
-        table(spark, folder, "product_prices"),
+        table(spark, folder, "country_codes", spread_rows=False),
+        table(spark, folder, "language_codes", spread_rows=False),
+        table(spark, folder, "product_prices", spread_rows=False),
     )
 
 

@@ -27,7 +27,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``, spread over all cores if it has few splits."""
+def table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read table ``name`` from ``folder``, spread over all cores if it has few splits.
+
+    ``spread_rows=False`` reads it as it is, for small fixed-size tables such
+    as code lists, where an exchange would cost more than it saves.
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if not spread_rows:
+        return df
     return spread(df, *[c for c in POSITION_COLUMNS if c in df.columns][:1])
