@@ -79,12 +79,39 @@ def test_word_count_resumes(spark, scratch, data_dir):
     assert_same(jobs.final_word_count(spark, changes), words.WORD_COUNT_SQL, {"doc_lines": doc_table})
 
 
-def test_watermarked_windows_drop_late_messages(spark, scratch, feed_table):
-    out, ck = os.path.join(scratch, "w"), os.path.join(scratch, "ck")
+def _feed_file(folder: str, name: str, rows) -> None:
+    pdf = pd.DataFrame(rows, columns=["topic", "kafka_partition", "kafka_offset", "created_at", "msg_key", "msg_value"])
+    pdf = pdf.astype({"kafka_partition": "int32", "kafka_offset": "int64"})
+    pdf["created_at"] = pd.to_datetime(pdf["created_at"], utc=True).astype("datetime64[us, UTC]")
+    pdf.to_parquet(os.path.join(folder, name), index=False)
+
+
+def test_watermarked_windows_drop_late_messages(spark, scratch):
+    # Made-up messages, landed one file at a time; the query restarts from its checkpoint after each file.
+    files = [
+        [("2026-11-01 10:00:00", 0), ("2026-11-01 10:05:00", 1), ("2026-11-01 10:15:00", 2)],
+        [("2026-11-01 12:00:00", 3)],
+        [("2026-11-01 10:01:00", 4), ("2026-11-01 13:30:00", 5)],
+        [("2026-11-01 23:00:00", 6)],
+    ]
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    _land(spark, landing, feed_table, 0, 10**9, 4, ["created_at"])
-    jobs.window_counts(sources.feed_files(spark, landing, max_files_per_trigger=1), out, ck, lateness="1 hour").awaitTermination()
-    got = spark.read.parquet(out)
-    assert got.count() > 0
-    assert got.filter("window_end <= window_start").count() == 0
+    late, late_ck = os.path.join(scratch, "late"), os.path.join(scratch, "late-ck")
+    every, every_ck = os.path.join(scratch, "every"), os.path.join(scratch, "every-ck")
+    for i, batch in enumerate(files):
+        rows = [("purchases", 0, off, t, None, f"{100 + off}\t1\t7\t300\tjumper") for t, off in batch]
+        _feed_file(landing, f"part-{i}.parquet", rows)
+        jobs.window_counts(sources.feed_files(spark, landing), late, late_ck, lateness="1 hour").awaitTermination()
+        jobs.window_counts(sources.feed_files(spark, landing), every, every_ck).awaitTermination()
+
+    def counts(path):
+        return {
+            (r.window_start.strftime("%H:%M"), r.quantity): r.message_count
+            for r in spark.read.parquet(path).filter("window_start < '2026-11-01 12:30:00'").collect()
+        }
+
+    # The 10:01 message arrives after the watermark has passed 11:00, so the watermarked job drops it.
+    assert counts(late) == {("10:00", 1): 2, ("10:10", 1): 1, ("12:00", 1): 1}
+    assert counts(every) == {("10:00", 1): 3, ("10:10", 1): 1, ("12:00", 1): 1}
+    emitted = spark.read.parquet(late)
+    assert emitted.count() == emitted.select("window_start", "quantity").distinct().count()
