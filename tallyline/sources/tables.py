@@ -21,8 +21,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     An input with at least as many splits as cores (any large table) is
     returned as it is, so no exchange is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) cannot see the split
+        # count; the table is then read as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
