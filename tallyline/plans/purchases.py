@@ -263,6 +263,30 @@ def revenue_by_product(purchase_lines: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_country(purchase_lines: DataFrame, shopper_lines: DataFrame) -> DataFrame:
+    """Lines, units and revenue per buyer country, over full purchase lines of known buyers.
+
+    Revenue is quantity times unit price, as an exact 64-bit sum. Totals are
+    first summed per buyer with a map-side partial aggregate, so the join to
+    users sees one row per buyer per task. A buyer listed with two countries
+    counts in each.
+    """
+    q = F.col("quantity").cast("long")
+    per_buyer = (
+        full_purchases(purchase_lines)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(q).alias("units"),
+            F.sum(q * F.col("price").cast("long")).alias("revenue"),
+        )
+    )
+    joined = enrich(per_buyer, _user_countries(valid_users(shopper_lines)), "user_id", on_missing="drop")
+    return joined.groupBy("country").agg(
+        F.sum("lines").alias("line_count"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    )
+
+
 def _buyer_ids(purchase_lines: DataFrame) -> DataFrame:
     return valid_purchases(purchase_lines).select("user_id").distinct()
 
@@ -368,6 +392,10 @@ def revenue_by_product_from_tables(spark: SparkSession, folder: str) -> DataFram
     return revenue_by_product(_lines(spark, folder, "purchase_lines"))
 
 
+def revenue_by_country_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_by_country(_lines(spark, folder, "purchase_lines"), _lines(spark, folder, "shopper_lines"))
+
+
 def users_without_transactions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return users_without_transactions(_lines(spark, folder, "purchase_lines"), _lines(spark, folder, "shopper_lines"))
 
@@ -498,6 +526,13 @@ SELECT product, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS units,
 FROM pf GROUP BY product
 """
 
+REVENUE_BY_COUNTRY_SQL = LINE_RULES_SQL + """
+SELECT uc.country, count(*) AS line_count, CAST(sum(pf.quantity) AS BIGINT) AS units,
+       CAST(sum(CAST(pf.quantity AS BIGINT) * pf.price) AS BIGINT) AS revenue
+FROM pf JOIN (SELECT DISTINCT user_id, country FROM uv) uc USING (user_id)
+GROUP BY uc.country
+"""
+
 USERS_WITHOUT_TRANSACTIONS_SQL = LINE_RULES_SQL + """
 SELECT DISTINCT user_id FROM uv WHERE user_id NOT IN (SELECT user_id FROM pv)
 """

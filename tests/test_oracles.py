@@ -28,6 +28,7 @@ CASES = {
     "duplicate_user_ids": (purchases.duplicate_user_ids_from_tables, purchases.DUPLICATE_USER_IDS_SQL),
     "price_conflicts": (purchases.price_conflicts_from_tables, purchases.PRICE_CONFLICTS_SQL),
     "revenue_by_product": (purchases.revenue_by_product_from_tables, purchases.REVENUE_BY_PRODUCT_SQL),
+    "revenue_by_country": (purchases.revenue_by_country_from_tables, purchases.REVENUE_BY_COUNTRY_SQL),
     "users_without_transactions": (purchases.users_without_transactions_from_tables, purchases.USERS_WITHOUT_TRANSACTIONS_SQL),
     "users_by_country": (purchases.users_by_country_from_tables, purchases.USERS_BY_COUNTRY_SQL),
     "top_countries_by_buyers": (purchases.top_countries_by_buyers_from_tables, purchases.TOP_COUNTRIES_BY_BUYERS_SQL),
