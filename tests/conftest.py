@@ -9,8 +9,14 @@ import tempfile
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+# A failed Spark job surfaces as a PySpark error, or as the raw Java error when
+# adaptive execution reports several failing stages at once.
+JOB_FAILED = (PySparkException, Py4JJavaError)
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import PySparkException
+
+from conftest import JOB_FAILED
 
 from tallyline.plans import jobs, purchases
 
@@ -54,7 +55,7 @@ def test_tuple_form_and_existing_folder(spark, scratch):
     out = os.path.join(scratch, "out")
     jobs.run_countries_by_quantity(spark, tx, users, out, form="tuples")
     assert sorted(r[0] for r in spark.read.text(out).collect()) == ["(1,3)", "(2,1)"]
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         jobs.run_countries_by_quantity(spark, tx, users, out, form="tuples")
 
 
@@ -69,9 +70,9 @@ def test_unknown_buyer_fails_under_collect_and_count(spark):
     users = ["1 a en US"]
     tx = ["1 1 1 1 p", "2 3 9 1 p"]
     df = purchases.countries_by_quantity(lines_df(spark, tx), lines_df(spark, users))
-    with pytest.raises(PySparkException, match="user_id=9"):
+    with pytest.raises(JOB_FAILED, match="user_id=9"):
         df.collect()
-    with pytest.raises(PySparkException, match="user_id=9"):
+    with pytest.raises(JOB_FAILED, match="user_id=9"):
         df.count()
 
 
@@ -93,12 +94,12 @@ def test_lenient_form_counts_zero_for_orphan_only_quantity(spark):
     ],
 )
 def test_bad_lines_fail(spark, users, tx):
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         purchases.countries_by_quantity(lines_df(spark, tx), lines_df(spark, users)).collect()
 
 
 def test_bad_user_line_fails_even_without_purchases(spark):
-    with pytest.raises(PySparkException, match="invalid user line"):
+    with pytest.raises(JOB_FAILED, match="invalid user line"):
         purchases.countries_by_quantity(lines_df(spark, ["", "  "]), lines_df(spark, ["x y z"])).collect()
 
 
@@ -115,7 +116,7 @@ def test_prefix_reader_splits_only_at_spaces_and_tabs(spark):
     assert result(
         purchases.countries_by_quantity(lines_df(spark, ["1 2 1"]), lines_df(spark, users), reader="prefix")
     ) == {(2, 1)}
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         purchases.countries_by_quantity(
             lines_df(spark, ["1 2\x0b1 5 p"]), lines_df(spark, users), reader="prefix"
         ).collect()
@@ -125,7 +126,7 @@ def test_failed_job_writes_nothing(spark, scratch):
     tx = write_text(scratch, "tx", TRANSACTIONS + ["6 1 99 1 p"])
     users = write_text(scratch, "users", USERS)
     out = os.path.join(scratch, "out")
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         jobs.run_countries_by_quantity(spark, tx, users, out)
     assert not os.path.exists(out)
 
@@ -175,5 +176,5 @@ def test_table_runners_write_and_read_back_the_golden_result(spark, scratch, run
 
 def test_table_runner_fails_on_a_header_line(spark, scratch):
     folder = _line_tables(spark, scratch, ["transaction_id\tquantity\tuser_id\tprice\tproduct"] + TRANSACTIONS, USERS)
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         jobs.countries_by_quantity_tuples_from_tables(spark, folder).collect()

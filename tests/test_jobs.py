@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import PySparkException
+
+from conftest import JOB_FAILED
 
 from tallyline.plans import jobs
 from tallyline.sinks.text import key_value_lines, record_lines, write_lines
@@ -33,7 +34,7 @@ def test_transactions_ingest_writes_typed_rows(spark, scratch):
 def test_transactions_ingest_fails_and_writes_nothing(spark, scratch):
     src = write_text(scratch, "tx", GOOD_TX + ["3 1 1 300"])
     out = os.path.join(scratch, "table")
-    with pytest.raises(PySparkException, match="incomplete transaction line"):
+    with pytest.raises(JOB_FAILED, match="incomplete transaction line"):
         jobs.run_transactions_ingest(spark, src, out)
     assert not os.path.exists(out)
 
@@ -47,7 +48,7 @@ def test_users_ingest_keeps_text_exactly_and_fails_on_blank(spark, scratch):
         (2, "u2@example.com", "fr", "BE"),
     ]
     bad = write_text(scratch, "bad", GOOD_USERS + ["   "])
-    with pytest.raises(PySparkException, match="invalid user line"):
+    with pytest.raises(JOB_FAILED, match="invalid user line"):
         jobs.run_users_ingest(spark, bad, os.path.join(scratch, "table2"))
     assert not os.path.exists(os.path.join(scratch, "table2"))
 
@@ -84,14 +85,14 @@ def test_word_reports(spark, scratch):
     assert report == sorted([": 2", "a: 2", "a,: 1", "b: 2"])
     tuples = sorted(r[0] for r in jobs.run_word_count_tuples(spark, src, os.path.join(scratch, "wt")).collect())
     assert tuples == sorted(["(,2)", "(a,,1)", "(a,2)", "(b,2)"])
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         jobs.run_word_count_tuples(spark, src, os.path.join(scratch, "wt"))
     assert jobs.run_line_match_counts(spark, src) == "Lines with a: 2, lines with b: 2"
 
 
 def test_sinks_reject_nulls_and_write_empty_results(spark, scratch):
     df = spark.createDataFrame([(1, None)], "k int, v string")
-    with pytest.raises(PySparkException, match="null field"):
+    with pytest.raises(JOB_FAILED, match="null field"):
         write_lines(key_value_lines(df, "k", "v"), os.path.join(scratch, "kv"))
     empty = spark.createDataFrame([], "a int, b string")
     write_lines(record_lines(empty, ["a", "b"]), os.path.join(scratch, "empty"))
