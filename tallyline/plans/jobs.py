@@ -1,10 +1,15 @@
-"""End-to-end jobs: read text files, compute, and write results.
-
-Each job takes its input and output paths as arguments. Jobs that must write
-nothing when the input is bad compute first and write after: small results
-are checkpointed to the session's shared checkpoint folder, and large typed
-tables are written only after a validation pass has found no bad line.
-Every writer refuses an existing output folder unless ``mode`` says otherwise.
+"""End-to-end jobs: read lines, compute, and write results.
+
+``write_*`` functions take line DataFrames and output paths; ``run_*``
+functions read text files and call them. Jobs that must write nothing when
+the input is bad compute first and write after: small results are
+checkpointed to the session's shared checkpoint folder, and large typed tables
+are written only after a validation pass has found no bad line. Every writer
+refuses an existing output folder unless ``mode`` says otherwise.
+
+The ``*_from_tables`` runners apply the writers to line tables in a folder of
+Parquet tables, write to a fresh folder under the checkpoint folder, and
+return the rows read back from what was written.
 """
 
 from __future__ import annotations
