@@ -11,6 +11,8 @@ so a very frequent token costs one row per task in the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,14 +118,22 @@ def approx_distinct_words(doc_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_top_words(doc_lines: DataFrame, k: int = 100, capacity: int = 4000, floor: float = 0.001) -> DataFrame:
+def approx_top_words(
+    doc_lines: DataFrame, k: int = 100, capacity: int | None = None, floor: float = 0.001
+) -> DataFrame:
     """Frequent tokens with over-estimated counts, from bounded-memory summaries.
 
     With ``T`` tokens in all, every returned token's true count ``c`` lies in
     ``[T * floor, count_estimate]`` and ``count_estimate <= c + T / (capacity + 1)``.
-    Tokens are ranked by their guaranteed lower bound, so any token holding at
-    least ``1 / k`` of all tokens is returned. At most ``k`` rows.
+    Tokens are ranked by their guaranteed lower bound ``lower >= c - T / (capacity + 1)``.
+    The default capacity, ``max(k * (k + 1), 1 / floor)``, makes both promises
+    exact. Every token with ``c >= T / k`` has ``lower > T / (k + 1)``. At most
+    ``k`` tokens can have that (the lower bounds add up to at most ``T``), so
+    all such tokens are among the ``k`` returned. The over-estimate stays
+    within ``T * floor``. At most ``k`` rows.
     """
+    if capacity is None:
+        capacity = max(k * (k + 1), math.ceil(1 / floor))
     items = frequent_items(words(doc_lines), "word", capacity)
     sure = items.filter(F.col("lower") >= F.col("total") * F.lit(floor))
     return (
