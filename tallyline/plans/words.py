@@ -76,7 +76,7 @@ def lines_containing(doc_lines: DataFrame, needle: str) -> DataFrame:
     return doc_lines.filter(F.col("line").contains(needle))
 
 
-def line_match_counts(doc_lines: DataFrame, needles: tuple[str, str] = ("a", "b")) -> DataFrame:
+def line_match_counts(doc_lines: DataFrame, needles: tuple[str, ...] = ("a", "b")) -> DataFrame:
     """Lines containing each needle, case-sensitively, in one pass over the input.
 
     Columns ``lines_with_<needle>``; a line counts once per needle however
@@ -87,7 +87,7 @@ def line_match_counts(doc_lines: DataFrame, needles: tuple[str, str] = ("a", "b"
     )
 
 
-def line_match_counts_by_source(doc_lines: DataFrame, needles: tuple[str, str] = ("a", "b")) -> DataFrame:
+def line_match_counts_by_source(doc_lines: DataFrame, needles: tuple[str, ...] = ("a", "b")) -> DataFrame:
     """Per document: its line count and the lines containing each needle."""
     return doc_lines.groupBy("src").agg(
         F.count("*").alias("line_count"),
