@@ -143,15 +143,15 @@ def read_generated_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 def generate_users_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "generated-users")
-    countries = table(spark, folder, "country_codes", spread_rows=False)
-    users = generate_users(spark, countries, table(spark, folder, "language_codes", spread_rows=False))
+    countries = table(spark, folder, "country_codes")
+    users = generate_users(spark, countries, table(spark, folder, "language_codes"))
     write_records(users, USER_FIELDS, out)
     return read_generated_users(spark, out)
 
 
 def generate_transactions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "generated-transactions")
-    products = table(spark, folder, "product_prices", spread_rows=False)
+    products = table(spark, folder, "product_prices")
     write_records(generate_transactions(spark, products), TRANSACTION_FIELDS, out)
     return read_generated_transactions(spark, out)
 
@@ -159,9 +159,9 @@ def generate_transactions_from_tables(spark: SparkSession, folder: str) -> DataF
 def generated_countries_by_quantity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return generated_countries_by_quantity(
         spark,
-        table(spark, folder, "country_codes", spread_rows=False),
-        table(spark, folder, "language_codes", spread_rows=False),
-        table(spark, folder, "product_prices", spread_rows=False),
+        table(spark, folder, "country_codes"),
+        table(spark, folder, "language_codes"),
+        table(spark, folder, "product_prices"),
     )
 
 

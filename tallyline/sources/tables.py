@@ -4,42 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns that number rows within a source (a file or a topic partition). When
-# a table has one, it is the key used to spread the table over all cores.
-POSITION_COLUMNS = ("line_no", "kafka_offset")
 
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df``, redistributed over all cores when its input has fewer splits than the session has cores.
-
-    A Parquet file is split by row group, so a table written as one row group
-    is read by one task, and every per-row step above the scan (line parsing,
-    tokenizing) would run on one core. Such an input is hash-partitioned once,
-    right after the scan, on ``keys`` (round-robin when none is given). A
-    hash of a position column needs no sort to stay the same when a task is
-    retried, unlike round-robin, and column pruning still reaches the scan.
-    An input with at least as many splits as cores (any large table) is
-    returned as it is, so no exchange is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) cannot see the split
-        # count; the table is then read as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
-def table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read table ``name`` from ``folder``, spread over all cores if it has few splits.
-
-    ``spread_rows=False`` reads it as it is, for small fixed-size tables such
-    as code lists, where an exchange would cost more than it saves.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if not spread_rows:
-        return df
-    return spread(df, *[c for c in POSITION_COLUMNS if c in df.columns][:1])
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name``, a Parquet file or a folder of them, from ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -1,34 +1,12 @@
-"""Reading Parquet tables: small tables are spread over all cores, large ones are left as they are."""
+"""Reading Parquet tables."""
 
 from __future__ import annotations
 
-import os
-
 from tallyline.sources.tables import table
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_single_file_table_is_spread_on_its_position_column(spark, scratch):
-    rows = [("f", i, f"line {i}") for i in range(1, 101)]
-    spark.createDataFrame(rows, "src string, line_no long, line string").coalesce(1).write.parquet(
-        os.path.join(scratch, "doc_lines.parquet")
-    )
-    df = table(spark, scratch, "doc_lines")
-    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    plan = _plan(df.select("line"))
-    assert "hashpartitioning(line_no" in plan
-    assert sorted(r.line_no for r in df.collect()) == list(range(1, 101))
-
-
-def test_table_with_many_splits_is_read_as_it_is(spark, scratch):
-    cores = spark.sparkContext.defaultParallelism
-    rows = [("f", i, f"line {i}") for i in range(1, 10 * cores + 1)]
-    spark.createDataFrame(rows, "src string, line_no long, line string").repartition(2 * cores).write.parquet(
-        os.path.join(scratch, "doc_lines.parquet")
-    )
-    df = table(spark, scratch, "doc_lines")
-    assert "Exchange" not in _plan(df)
-    assert df.count() == 10 * cores
+def test_a_table_is_a_file_or_a_folder_of_files(spark, scratch):
+    spark.range(90).repartition(3).write.parquet(f"{scratch}/many.parquet")
+    read = table(spark, f"{scratch}/", "many")
+    assert read.count() == 90
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
