@@ -15,6 +15,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tallyline.llm.texts import CHUNK_CHARS, slices
+from tallyline.llm.texts import CHUNK_CHARS, row_key, slices, stored
 
 WORDS = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 K1, B = 1.2, 0.75
-BLOCK = 32
+# Blocks per index; a block has at least four items.
+BLOCKS = 64
 # Characters of benchmark text indexed at once; a larger benchmark is searched in several passes.
-INDEX_CHARS = 20_000_000
+INDEX_CHARS = 4_000_000
 
 
 def _words(text: str) -> list[str]:
@@ -53,27 +55,24 @@ class BenchmarkIndex:
         n, mean = len(counts), sum(len(w) for _, _, w in self.items) / max(len(counts), 1)
         # A passage overlaps the next by half, so an item always lies in one of them whole.
         self.stride = max([64, *(len(w) for _, _, w in self.items)])
-        self.postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        self.terms = {t: k for k, t in enumerate(holders)}
+        per_block = max(4, -(-n // BLOCKS))
+        self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
+        # The last row stands for all words that no item has.
+        self.most = np.zeros((len(holders) + 1, -(-n // per_block)))
         for at, count in enumerate(counts):
             weight = {
                 t: math.log(1 + (n - holders[t] + 0.5) / (holders[t] + 0.5)) * f * (K1 + 1) / (f + K1 * (1 - B + B * len(self.items[at][2]) / mean))
                 for t, f in count.items()
             }
-            own = sum(weight.values())
+            own, block = sum(weight.values()), at // per_block
             for t, w in weight.items():
-                self.postings[t].append((at, w / own))
-        self.terms = {t: k for k, t in enumerate(self.postings)}
-        self.most = np.array([max(w for _, w in p) for p in self.postings.values()] + [0.0])
-        self.blocks = {t: self._block_maxima(p) for t, p in self.postings.items()}
+                term = self.terms[t]
+                self.postings[term, block].append((at, w / own))
+                self.most[term, block] = max(self.most[term, block], w / own)
+        self.most_anywhere = self.most.max(1, initial=0.0)
         self.parts = [self._question_and_answer(text) for _, text, _ in self.items]
 
-    @staticmethod
-    def _block_maxima(postings: list[tuple[int, float]]) -> dict[int, float]:
-        most: dict[int, float] = {}
-        for at, w in postings:
-            most[at // BLOCK] = max(most.get(at // BLOCK, 0.0), w)
-        return most
-
     @staticmethod
     def _question_and_answer(text: str) -> tuple[set, set]:
         """Word pairs of all sentences but the last, and of the last; an item of one sentence is halved."""
@@ -83,62 +82,55 @@ class BenchmarkIndex:
         words = sentences[0]
         return _pairs(words[: (len(words) + 1) // 2]), _pairs(words[len(words) // 2 :])
 
-    def search(self, terms: set[str], threshold: float) -> list[tuple[int, float]]:
-        """Every item that scores ``threshold`` or more for the terms, by block-max WAND.
+    def search(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
+        """Every item that scores ``threshold`` or more for the distinct ``terms``, by block-max WAND."""
+        reach = self.most[terms].sum(0)
+        return [hit for block in np.flatnonzero(reach >= threshold) for hit in self._search_block(terms, int(block), threshold)]
 
-        Cursors stand in the postings of each term, ordered by item. The first
-        item at which the terms' maxima together reach the threshold is the
-        pivot; nothing before it can. If the maxima within the pivot's block
-        fall short, the search goes on behind the block.
+    def _search_block(self, terms: np.ndarray, block: int, threshold: float) -> Iterator[tuple[int, float]]:
+        """Walk a cursor per term through the block's postings, ordered by item.
+
+        The first item at which the maxima of the terms so far reach the
+        threshold is the pivot. Nothing before it can, so all cursors move on
+        to it.
         """
-        cursors = [[p[0][0], 0, t, p] for t in terms if (p := self.postings.get(t))]
-        found = []
-
-        def advance(cursor: list, item: int) -> bool:
-            _, k, _, postings = cursor
-            while k < len(postings) and postings[k][0] < item:
-                k += 1
-            cursor[:2] = [postings[k][0] if k < len(postings) else -1, k]
-            return k < len(postings)
-
-        while cursors:
-            cursors.sort(key=lambda c: c[0])
-            reach, pivot = 0.0, None
-            for k, cursor in enumerate(cursors):
-                reach += self.most[self.terms[cursor[2]]]
-                if reach >= threshold:
-                    pivot = cursor[0]
-                    break
-            if pivot is None:
-                break
-            block = pivot // BLOCK
-            here = sum(self.blocks[c[2]].get(block, 0.0) for c in cursors if c[0] // BLOCK <= block)
-            if here < threshold:
-                cursors = [c for c in cursors if c[0] >= (block + 1) * BLOCK or advance(c, (block + 1) * BLOCK)]
-                continue
-            cursors = [c for c in cursors if c[0] >= pivot or advance(c, pivot)]
-            score = sum(c[3][c[1]][1] for c in cursors if c[0] == pivot)
-            if score >= threshold:
-                found.append((pivot, score))
-            cursors = [c for c in cursors if c[0] != pivot or advance(c, pivot + 1)]
-        return found
+        cursors = [(iter(p), float(self.most[t, block])) for t in terms.tolist() if (p := self.postings.get((t, block)))]
+        heads = [(*next(c), most, c) for c, most in cursors]
+        while heads:
+            heads.sort(key=lambda head: head[0])
+            reach = np.cumsum([most for _, _, most, _ in heads])
+            k = int(np.searchsorted(reach, threshold))
+            if k == len(heads):
+                return
+            pivot = heads[k][0]
+            if heads[0][0] == pivot:
+                score = sum(w for at, w, _, _ in heads if at == pivot)
+                if score >= threshold:
+                    yield pivot, score
+                pivot += 1
+            moved = []
+            for at, w, most, cursor in heads:
+                while at is not None and at < pivot:
+                    at, w = next(cursor, (None, 0.0))
+                if at is not None:
+                    moved.append((at, w, most, cursor))
+            heads = moved
 
     def leaks(self, words: list[str], threshold: float, overlap: float) -> dict[int, tuple[float, float, float]]:
         """By item: score, and the shares of its question and of its answer found, from the passage that matches best."""
         unknown = len(self.terms)
-        known = np.fromiter((self.terms.get(w, unknown) for w in words), np.int64, len(words))
-        total = np.concatenate([[0.0], np.cumsum(self.most[known])])
+        known = np.fromiter(map(self.terms.get, words, repeat(unknown)), np.int64, len(words))
+        total = np.concatenate([[0.0], np.cumsum(self.most_anywhere[known])])
         starts = np.arange(0, max(len(words) - self.stride, 1), self.stride)
         ends = np.minimum(starts + 2 * self.stride, len(words))
         found: dict[int, tuple[float, float, float]] = {}
         for k in np.flatnonzero(total[ends] - total[starts] >= threshold):
             inside = np.unique(known[starts[k] : ends[k]])
-            # Repeated words were counted each time above; now once.
-            if self.most[inside].sum() < threshold:
+            hits = self.search(inside, threshold)
+            if not hits:
                 continue
             passage = words[starts[k] : ends[k]]
-            hits = self.search(set(passage), threshold)
-            pairs = set(zip(passage, passage[1:])) | {(w, "") for w in passage} if hits else set()
+            pairs = set(zip(passage, passage[1:])) | {(w, "") for w in passage}
             for at, score in hits:
                 question, answer = (len(part & pairs) / len(part) for part in self.parts[at])
                 if min(question, answer) >= overlap:
@@ -168,6 +160,13 @@ def find_leaks(
     )
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item. Null and empty texts stay."""
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"), "text")
+    leaked = stored(find_leaks(keyed, benchmark, keep=("key",)).select("key").distinct(), "leaked-documents")
+    return keyed.select("row", "key").join(leaked, "key", "left_anti").select("row.*")
+
+
 def _search_all(docs: DataFrame, rows: list, item_id: StructField, threshold: float, overlap: float, keep: tuple[str, ...]) -> DataFrame:
     items = sorted(((r["item_id"], r["text"]) for r in rows), key=lambda x: (x[0] is None, x[0] if x[0] is not None else 0, x[1]))
     n, id_type = len(keep), to_arrow_type(item_id.dataType)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import decontamination, language_id, line_dedup, quality, token_counts, toxicity, transducer
+from tallyline.llm import decontamination, language_id, line_dedup, lz_dedup, near_dedup, quality, suffix_dedup, token_counts, toxicity, transducer
 from tallyline.sources.tables import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -78,3 +78,20 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return decontamination.find_leaks(_documents(spark, folder), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among its near-duplicates."""
+    return near_dedup.near_duplicates(_documents(spark, folder)).select("doc_id", "class_id")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without its repeated strings of 400 bytes, and a digest of the rest."""
+    found = suffix_dedup.remove_repeated_strings(_documents(spark, folder), 400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without its repeated passages of 35 words, and a digest of the rest."""
+    found = lz_dedup.remove_repeated_sequences(_documents(spark, folder), 35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
