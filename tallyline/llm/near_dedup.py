@@ -71,7 +71,7 @@ def bag_min_hash(owner: np.ndarray, code: np.ndarray, count: np.ndarray, n_texts
             draw = mixed(seed[live] + np.uint64(2 * step * int(ODD) % 2**64))
             time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2**53) / (REGISTERS * width[live])
             early = time <= until[who[live]]
-            live, time = live[early], time[early]
+            live, time, draw = live[early], time[early], draw[early]
             other = mixed(draw + ODD)
             weight_at = low[live] + (other >> np.uint64(16)).astype(float) / 2**48 * width[live]
             counts = weight_at < most[live]
@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "t
 
     texts = found.where("has_words").groupBy("content").agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
     placed = texts.select("content", "key", F.explode("buckets").alias("bucket"))
-    crowded = placed.groupBy("bucket").count().where("count > 1").select("bucket")
+    # Written first, so that the join can split a bucket that holds a large part of all texts.
+    crowded = stored(placed.groupBy("bucket").count().where("count > 1").select("bucket"), "crowded-buckets")
     buckets = stored(placed.join(crowded, "bucket"), "buckets")
     wanted = buckets.select("content", "key").distinct()
     sources = stored(keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).select("content", "text"), "candidate-texts")

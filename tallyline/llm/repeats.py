@@ -201,7 +201,8 @@ def repeated_windows(docs: DataFrame, windows: Windows, repeated: Callable, text
     keyed = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     source = keyed.select("key.a", "key.b", "text")
     found = stored(source.mapInArrow(_find_runs(windows), "k1 long, k2 long, first int, n int, core long, full long"), "runs")
-    shared_cores = found.groupBy("core").count().where("count > 1").select("core")
+    # Written first, so that the join can split a core that a large part of all runs share.
+    shared_cores = stored(found.groupBy("core").count().where("count > 1").select("core"), "shared-cores")
     shared = stored(found.join(shared_cores, "core"), "shared-runs")
 
     one = F.min(F.struct("k1", "k2", "first", "n")).alias("one")
