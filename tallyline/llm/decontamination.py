@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tallyline.llm.texts import CHUNK_CHARS, row_key, slices, stored
+from tallyline.llm.texts import CHUNK_CHARS, row_key, slices
+from tallyline.sinks.workdir import stored
 
 WORDS = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.texts import row_key, stored
+from tallyline.llm.texts import row_key
+from tallyline.sinks.workdir import stored
 
 # Log2 of a sketch's registers: a standard error of about 1.6 %.
 SKETCH_BITS = 12

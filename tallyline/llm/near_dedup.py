@@ -9,7 +9,7 @@ the sum of the smaller counts over the sum of the larger.
 Texts that agree in all registers of a band meet in a bucket. There they are
 compared with one text of the bucket instead of with each other, on their whole
 multisets. Texts found similar join one class. Buckets that still hold several
-classes are compared again around other texts, until a round finds no link.
+classes are compared again around other texts, until a turn finds no link.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.repeats import ODD, mixed, text_symbols, word_symbols
-from tallyline.llm.texts import CHUNK_CHARS, map_texts, row_key, slices, stored
+from tallyline.llm.texts import CHUNK_CHARS, map_texts, row_key, slices
+from tallyline.sinks.workdir import stored
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
@@ -136,9 +137,14 @@ def _joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs of texts of different classes: each text with the one that this turn puts first in its bucket."""
+    """Pairs of texts of different classes: each text with the one that this turn puts first in its bucket.
+
+    In the first turn all buckets agree on the order, so the many buckets of a
+    large group have few centres. Later turns order each bucket anew, so that a
+    text meets another centre in each of its buckets.
+    """
     known = buckets.join(classes, "content")
-    rank: Column = F.xxhash64(F.lit(turn), "content")
+    rank: Column = F.xxhash64(F.lit(turn), "content") if turn == 1 else F.xxhash64(F.lit(turn), "bucket", "content")
     centre = F.min(F.struct(rank.alias("rank"), "content", "class")).alias("centre")
     centres = known.groupBy("bucket").agg(centre, F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     pairs = known.join(centres, "bucket").where("class != centre.class")
@@ -170,19 +176,19 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "t
     sources = stored(keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).select("content", "text"), "candidate-texts")
     members, classes = buckets.select("bucket", "content"), stored(wanted.select("content", F.col("content").alias("class")), "classes")
 
-    turn, quiet = 0, 0
-    while quiet < 2:
+    turn, tested = 0, None
+    while True:
         turn += 1
-        pairs = stored(_candidates(members, classes, turn), "pairs")
+        pairs = _candidates(members, classes, turn)
+        pairs = stored(pairs.join(tested, ["left", "right"], "left_anti") if tested else pairs, "pairs")
+        tested = tested.union(pairs) if tested else pairs
         left = sources.select(F.col("content").alias("left"), F.col("text").alias("text_left"))
         right = sources.select(F.col("content").alias("right"), F.col("text").alias("text_right"))
         compared = pairs.join(left, "left").join(right, "right").select("left", "right", "text_left", "text_right")
         pair = "struct<c1:long,c2:long>"
         links = stored(compared.mapInArrow(_similarity, f"left {pair}, right {pair}, similarity double").where(F.col("similarity") >= min_similarity), "links")
-        if links.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
+        if turn > 1 and links.isEmpty():
+            break
         of = lambda side: classes.select(F.col("content").alias(side), F.col("class").alias(f"class_{side}"))
         between = links.join(of("left"), "left").join(of("right"), "right")
         classes = _joined_classes(classes, between.select(F.col("class_left").alias("left"), F.col("class_right").alias("right")))

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.texts import map_texts, stored
+from tallyline.llm.texts import map_texts
+from tallyline.sinks.workdir import stored
 
 SYMBOLS = "#*$%&|<>"
 NO_LETTERS = re.compile(r"[\W\d_]+")

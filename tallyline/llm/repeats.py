@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.texts import CHUNK_CHARS, row_key, slices, stored
+from tallyline.llm.texts import CHUNK_CHARS, row_key, slices
+from tallyline.sinks.workdir import stored
 
 BLOCK_BYTES = 2_000_000
 # Symbols looked at together; a longer text is cut into overlapping pieces.

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyline.sinks.workdir import new_run_dir
-
 # Characters handed to a text function at once; a longer text comes alone.
 CHUNK_CHARS = 2_000_000
 
@@ -58,14 +56,3 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     Rows that agree in both share a key, and every operator treats them alike.
     """
     return F.struct(F.xxhash64(doc_id, text).alias("a"), F.xxhash64(F.lit(1), text, doc_id).alias("b"))
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as a table in the session's shared folder and read back.
-
-    Later steps neither repeat the work nor depend on the executors that did
-    it, and Spark knows the table's size when it plans them.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
