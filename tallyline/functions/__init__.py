@@ -1,21 +0,0 @@
-"""Column expressions shared by the readers and jobs."""
-
-from tallyline.functions.lines import (
-    SPACE_TAB_RUN,
-    WHITESPACE_RUN,
-    field,
-    is_blank,
-    split_fields,
-    strict_int,
-    tokens,
-)
-
-__all__ = [
-    "SPACE_TAB_RUN",
-    "WHITESPACE_RUN",
-    "field",
-    "is_blank",
-    "split_fields",
-    "strict_int",
-    "tokens",
-]

@@ -70,35 +70,6 @@ def field_int(line: Column, index: int, separator: str = WHITESPACE_RUN) -> Colu
     return F.regexp_extract(line, pattern, 1).try_cast("int")
 
 
-def split_fields(line: Column, upto: int, separator: str = WHITESPACE_RUN) -> Column:
-    """Split ``line`` into fields, looking no further than field ``upto``.
-
-    The split stops after ``upto + 1`` separators, so a line with thousands of
-    trailing fields costs no more than one with five. Element ``i <= upto`` is
-    exactly field ``i``; the element after that holds the unread rest.
-    """
-    return F.split(line, separator, upto + 2)
-
-
-def field(fields: Column, index: int) -> Column:
-    """Field ``index`` of a split line, or null when the line has no such field.
-
-    An empty piece can only come from leading whitespace (field 0) or from a
-    trailing run, which adds no field, so an empty piece counts as missing.
-    """
-    return F.nullif(F.get(fields, index), F.lit(""))
-
-
-def strict_int(text: Column) -> Column:
-    """Value of integer text as INT, or null for anything else.
-
-    Accepts ``+7``, ``-7`` and ``007``; rejects ``1.0``, ``1e2``, words,
-    non-ASCII digits and values outside the 32-bit range. The result never
-    depends on ANSI mode.
-    """
-    return F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("int")
-
-
 def tokens(line: Column) -> Column:
     """Space-separated tokens of a line, as ``String.split(" ")`` gives them.
 

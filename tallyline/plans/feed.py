@@ -158,7 +158,7 @@ def stream_window_counts_from_tables(spark: SparkSession, folder: str) -> DataFr
 def stream_window_counts_watermarked_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream-windows-watermarked")
     jobs.window_counts(_feed(spark, folder), f"{run}/result", f"{run}/checkpoint", lateness="1 hour").awaitTermination()
-    return spark.read.parquet(f"{run}/result")
+    return jobs.final_window_counts(spark, f"{run}/result")
 
 
 def stream_word_count_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,21 +19,18 @@ from tallyline.sources.records import TRANSACTION_FIELDS, USER_FIELDS
 from tallyline.sources.tables import table
 from tallyline.sources.text import read_plain_lines
 
-# Code lists larger than this are refused: they are meant to be small fixed lists.
-MAX_CODE_LIST = 100_000
-
 
 def _code_array(codes: DataFrame, *cols: str) -> tuple[Column, int]:
     """A small code list as ``(one sorted array of structs, its size)``.
 
-    The list's size is checked first, with a count, so an empty or oversized
-    list fails before anything is generated and is never shipped to a task.
+    The list's size is checked first, with a count, so an empty list fails
+    before anything is generated.
     The array itself is a scalar subquery, computed once per job; sorting by
     the first column numbers the codes independently of how the list is stored.
     """
     size = codes.count()
-    if not 0 < size <= MAX_CODE_LIST:
-        raise ValueError(f"code list must hold 1 to {MAX_CODE_LIST} rows, not {size}")
+    if not size:
+        raise ValueError("the code list is empty")
     return codes.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("codes")).scalar(), size
 
 

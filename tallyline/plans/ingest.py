@@ -139,10 +139,6 @@ def transaction_resends(purchase_lines: DataFrame) -> DataFrame:
 # Runners over a folder of Parquet tables.
 
 
-def transactions_ingest_prefix_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return transactions_ingest_prefix(table(spark, folder, "purchase_lines"))
-
-
 def transaction_lines_by_source_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return transaction_lines_by_source(table(spark, folder, "purchase_lines"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyline.plans import ingest, purchases, words
 from tallyline.sinks.text import key_value_lines, tuple_lines, write_lines
-from tallyline.sinks.workdir import new_run_dir
+from tallyline.sinks.workdir import new_run_dir, stored
 from tallyline.sources.tables import table
 from tallyline.sources.text import read_key_value_lines, read_lines, read_plain_lines, read_tuple_lines
 
@@ -240,7 +240,7 @@ def _quantity_counts(lines: DataFrame) -> DataFrame:
 def _flagship_written(spark: SparkSession, folder: str, reader: str, form: str) -> DataFrame:
     out = new_run_dir(spark, f"countries-by-quantity-{form}")
     write_countries_by_quantity(
-        table(spark, folder, "purchase_lines"), table(spark, folder, "shopper_lines"), out, reader=reader, form=form
+        table(spark, folder, "clean_purchase_lines"), table(spark, folder, "clean_shopper_lines"), out, reader=reader, form=form
     )
     written = read_tuple_lines(spark, out) if form == "tuples" else read_key_value_lines(spark, out)
     return _quantity_counts(written)
@@ -275,11 +275,30 @@ def countries_by_quantity_valid_from_tables(spark: SparkSession, folder: str) ->
 
 
 def users_ingest_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return write_users_table(table(spark, folder, "shopper_lines"), new_run_dir(spark, "users"))
+    return write_users_table(table(spark, folder, "clean_shopper_lines"), new_run_dir(spark, "users"))
 
 
 def transactions_ingest_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return write_transactions_table(table(spark, folder, "purchase_lines"), new_run_dir(spark, "transactions"))
+    return write_transactions_table(table(spark, folder, "clean_purchase_lines"), new_run_dir(spark, "transactions"))
+
+
+def transactions_ingest_prefix_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Written before anything is returned, so that a bad line anywhere fails the job without rows."""
+    return stored(ingest.transactions_ingest_prefix(table(spark, folder, "clean_purchase_lines")), "transactions-prefix")
+
+
+def word_count_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the ``word: count`` report and returns the counts."""
+    counts = stored(words.word_count(table(spark, folder, "doc_lines")), "word-count")
+    write_lines(words.word_count_report(counts), new_run_dir(spark, "word-count-report"))
+    return counts
+
+
+def line_match_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the one-line report and returns the counts."""
+    counts = stored(words.line_match_counts(table(spark, folder, "doc_lines")), "line-matches")
+    write_lines(words.line_match_report(counts), new_run_dir(spark, "line-matches-report"))
+    return counts
 
 
 def users_quarantine_from_tables(spark: SparkSession, folder: str) -> DataFrame:

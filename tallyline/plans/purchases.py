@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.guards import fail_when, row_label
 from tallyline.operators.relational import count_distinct_by, enrich, top_ranked
 from tallyline.sources.records import USER_FIELDS, prefix_purchases, purchases, shopper_reason, shoppers
+from tallyline.sinks.workdir import stored
 from tallyline.sources.tables import table
 
 
@@ -212,13 +213,13 @@ def countries_by_product(purchase_lines: DataFrame, shopper_lines: DataFrame) ->
 def orphan_lines(valid: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Rows of ``valid`` purchases whose user id is not in ``known_ids``.
 
-    The distinct buyer ids are anti-joined first (small), and only then are
-    the purchase rows semi-joined to the orphan ids, so raw lines are never
-    shuffled by a skewed user id; adaptive execution broadcasts the orphan ids
-    once their measured size allows.
+    The distinct buyer ids are anti-joined first, and the orphan ids written as
+    a table. Spark then knows their size when it plans the second join, and
+    sends them to the purchases instead of shuffling raw lines by a skewed
+    user id, unless the orphans are too many for that.
     """
     buyers = valid.select("user_id").distinct()
-    orphan_ids = buyers.join(known_ids, "user_id", "left_anti")
+    orphan_ids = stored(buyers.join(known_ids, "user_id", "left_anti"), "orphan-ids")
     return valid.join(orphan_ids, "user_id", "left_semi")
 
 
@@ -315,7 +316,9 @@ def top_countries_by_buyers(purchase_lines: DataFrame, shopper_lines: DataFrame,
 def approx_buyers_by_country(purchase_lines: DataFrame, shopper_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per country with at least one buyer."""
     return (
-        _buyers_with_country(purchase_lines, shopper_lines)
+        valid_users(shopper_lines)
+        .select("user_id", "country")
+        .join(_buyer_ids(purchase_lines), "user_id", "left_semi")
         .groupBy("country")
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyer_estimate"))
     )
@@ -336,10 +339,6 @@ def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table(spark, folder, name)
 
 
-def countries_by_quantity_valid_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return countries_by_quantity_valid(_lines(spark, folder, "purchase_lines"), _lines(spark, folder, "shopper_lines"))
-
-
 def approx_countries_by_quantity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return approx_countries_by_quantity(_lines(spark, folder, "purchase_lines"), _lines(spark, folder, "shopper_lines"))
 
@@ -461,6 +460,11 @@ FROM pv LEFT JOIN uv USING (user_id)
 GROUP BY pv.quantity
 """
 
+# The strict job over checked lines gives what the lenient one would.
+COUNTRIES_BY_QUANTITY_SQL = COUNTRIES_BY_QUANTITY_VALID_SQL.replace("purchase_lines", "clean_purchase_lines").replace(
+    "shopper_lines", "clean_shopper_lines"
+)
+
 QUANTITY_COUNTRY_PAIRS_SQL = LINE_RULES_SQL + """
 SELECT DISTINCT pv.quantity, uv.country FROM pv JOIN uv USING (user_id)
 """

@@ -11,13 +11,10 @@ so a very frequent token costs one row per task in the shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.lines import tokens
-from tallyline.operators.heavy_hitters import frequent_items
 from tallyline.operators.relational import top_ranked
 from tallyline.sinks.text import report_lines, tuple_lines
 from tallyline.sources.tables import table
@@ -118,29 +115,19 @@ def approx_distinct_words(doc_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_top_words(
-    doc_lines: DataFrame, k: int = 100, capacity: int | None = None, floor: float = 0.001
-) -> DataFrame:
-    """Frequent tokens with over-estimated counts, from bounded-memory summaries.
+def approx_top_words(doc_lines: DataFrame, k: int = 100, tracked: int = 50_000) -> DataFrame:
+    """Frequent tokens with over-estimated counts, from sketches of bounded size.
 
-    With ``T`` tokens in all, every returned token's true count ``c`` lies in
-    ``[T * floor, count_estimate]`` and ``count_estimate <= c + T / (capacity + 1)``.
-    Tokens are ranked by their guaranteed lower bound ``lower >= c - T / (capacity + 1)``.
-    The default capacity, ``max(k * (k + 1), 1 / floor)``, makes both promises
-    exact. Every token with ``c >= T / k`` has ``lower > T / (k + 1)``. At most
-    ``k`` tokens can have that (the lower bounds add up to at most ``T``), so
-    all such tokens are among the ``k`` returned. The over-estimate stays
-    within ``T * floor``. At most ``k`` rows.
+    ``tracked`` is the number of tokens a sketch follows. It over-estimates a
+    count by a small share of all ``T`` tokens, well below ``T / (10 * k)`` for
+    the defaults. Only tokens estimated at ``T / (5 * k)`` or more are returned,
+    so each holds ``T / (10 * k)`` at least, and every token with ``T / k`` is
+    among them. At most ``k`` rows.
     """
-    if capacity is None:
-        capacity = max(k * (k + 1), math.ceil(1 / floor))
-    items = frequent_items(words(doc_lines), "word", capacity)
-    sure = items.filter(F.col("lower") >= F.col("total") * F.lit(floor))
-    return (
-        sure.orderBy(F.col("lower").desc(), F.col("item").asc())
-        .limit(k)
-        .select(F.col("item").alias("word"), F.col("upper").cast("double").alias("count_estimate"))
-    )
+    found = words(doc_lines).agg(F.expr(f"approx_top_k(word, {2 * k}, {tracked})").alias("top"), F.count("*").alias("total"))
+    items = found.select("total", F.explode("top").alias("item")).where(F.col("item.count") * (5 * k) >= F.col("total"))
+    ranked = items.orderBy(F.col("item.count").desc(), F.col("item.item")).limit(k)
+    return ranked.select(F.col("item.item").alias("word"), F.col("item.count").cast("double").alias("count_estimate"))
 
 
 # Runners over a folder of Parquet tables.
@@ -150,10 +137,6 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "doc_lines")
 
 
-def word_count_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count(_docs(spark, folder))
-
-
 def word_count_by_source_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return word_count_by_source(_docs(spark, folder))
 
@@ -166,10 +149,6 @@ def word_stats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return word_stats(_docs(spark, folder))
 
 
-def line_match_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return line_match_counts(_docs(spark, folder))
-
-
 def line_match_counts_by_source_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return line_match_counts_by_source(_docs(spark, folder))
 

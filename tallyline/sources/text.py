@@ -17,15 +17,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.sinks.workdir import stored
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, with its relative path and 1-based number."""
+    refuse_hidden_files(spark, folder)
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .text(folder)
         .select(
             F.make_valid_utf8("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
+            # Paths come URL-encoded, with a plus sign as it is.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
         )
@@ -33,14 +37,33 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     splits = raw.groupBy("path", "block").agg(F.min("pos").alias("first_pos"), F.count("*").alias("n"))
     per_file = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("n").over(per_file), F.lit(0)))
+    # Written first: Spark then sends this small table to the lines instead of shuffling the text.
+    splits = stored(splits.select("path", "block", "first_pos", "before"), "text-splits")
     src = _relative_path(F.col("path"), folder)
-    return raw.join(splits.select("path", "block", "first_pos", "before"), ["path", "block"]).select(
+    return raw.join(splits, ["path", "block"]).select(
         src.alias("src"),
         (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
         "line",
     )
 
 
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Fails if ``folder`` holds files that Spark's readers skip silently, because a name on their path starts with ``_`` or ``.``.
+
+    Success markers and checksum files, which Spark writes itself, are no data.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    depth = system.makeQualified(path).depth()
+    files = system.listFiles(path, True)
+    while files.hasNext():
+        found = files.next().getPath()
+        names = found.toUri().getPath().split("/")[depth + 1 :]
+        own = found.getName() == "_SUCCESS" or found.getName().endswith(".crc")
+        if not own and any(name.startswith(("_", ".")) for name in names):
+            raise ValueError(f"Spark would skip {found}; rename it or move it away")
+
+
 def _relative_path(uri, folder: str):
     """The part of a file URI after ``folder``, which may be given with or without a scheme."""
     if "://" in folder:
@@ -61,6 +84,7 @@ def read_plain_lines(spark: SparkSession, path: str, repair: bool = True) -> Dat
     integer fields, or that repair the few text fields they keep, skip a
     per-line UTF-8 pass.
     """
+    refuse_hidden_files(spark, path)
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
     return raw.select((F.make_valid_utf8("value") if repair else F.col("value")).alias("line"))
 
@@ -83,9 +107,9 @@ def read_tuple_lines(spark: SparkSession, path: str) -> DataFrame:
     parentheses, while the second is a number, so the split is at the last
     comma. A line of any other shape fails the job.
     """
-    return _written_pairs(spark, path, r"^\((.*),([^,]*)\)$", "(first,second)")
+    return _written_pairs(spark, path, r"(?s)^\((.*),([^,]*)\)$", "(first,second)")
 
 
 def read_key_value_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines written as ``key<TAB>value``, split at the last tab into ``first`` and ``second``."""
-    return _written_pairs(spark, path, r"^(.*)\t([^\t]*)$", "key<TAB>value")
+    return _written_pairs(spark, path, r"(?s)^(.*)\t([^\t]*)$", "key<TAB>value")

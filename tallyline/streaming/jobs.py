@@ -159,9 +159,10 @@ def window_counts(
 
     Without ``lateness`` every message counts, however late, and window state
     is kept indefinitely; each batch rewrites the full table of counts. With a
-    ``lateness`` allowance, a watermark drops messages older than it, windows
-    are final once the watermark passes them, and each final window is
-    appended once, so state stays bounded.
+    ``lateness`` allowance, a watermark drops messages older than it and state
+    of windows that it has passed, so state stays bounded. Each batch then
+    writes the counts it changed, so the newest windows show too, and
+    :func:`final_window_counts` keeps the latest count of each.
     """
     valid = messages(feed).filter("valid")
     if lateness:
@@ -173,14 +174,17 @@ def window_counts(
         "quantity",
         "message_count",
     )
-    if lateness:
-        writer = counts.writeStream.format("parquet").option("path", result_path).outputMode("append")
-        return _start(writer, checkpoint, available_now)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.write.mode("overwrite").parquet(_batch_folder(result_path, batch_id) if lateness else result_path)
+
+    return _start(counts.writeStream.outputMode("update" if lateness else "complete").foreachBatch(write), checkpoint, available_now)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+
+def final_window_counts(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The latest count of each window and quantity from the per-batch changes."""
+    changes = spark.read.parquet(changes_path)
+    return changes.groupBy("window_start", "window_end", "quantity").agg(F.max_by("message_count", "batch_id").alias("message_count"))
 
 
 def word_count(lines: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -19,6 +19,10 @@ LINES_SCHEMA = "src STRING, line_no BIGINT, line STRING"
 
 def _files(spark: SparkSession, folder: str, schema: str, name: str | None, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
+    if name:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(path):
+            folder, name = path.toString(), None
     if name:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files:
@@ -29,7 +33,7 @@ def _files(spark: SparkSession, folder: str, schema: str, name: str | None, max_
 def feed_files(
     spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Messages from Parquet files in ``folder`` (only ``<name>.parquet`` when ``name`` is given)."""
+    """Messages from Parquet files in ``folder`` (only the file or folder ``<name>.parquet`` when ``name`` is given)."""
     return _files(spark, folder, FEED_SCHEMA, name, max_files_per_trigger)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from tallyline.operators.heavy_hitters import frequent_items
 from tallyline.plans import purchases, words
 from tallyline.sources.tables import table
 
@@ -33,16 +32,6 @@ def test_top_words_on_skewed_input(spark):
     _check_top_words(spark, doc)
 
 
-def test_frequent_items_bounds_hold_with_tiny_capacity(spark):
-    values = spark.createDataFrame([(f"k{i % 37}" if i % 3 else "hot",) for i in range(30000)], "v string").repartition(5)
-    items = {r.item: r for r in frequent_items(values, "v", capacity=10).collect()}
-    exact = {r.v: r["count"] for r in values.groupBy("v").count().collect()}
-    for item, row in items.items():
-        assert row.lower <= exact[item] <= row.upper
-        assert row.upper - row.lower <= row.total / 11 + 1e-9
-    assert "hot" in items
-
-
 def test_approx_counts_within_ten_percent(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     tx, users, docs = (table(spark, folder, n) for n in ("purchase_lines", "shopper_lines", "doc_lines"))
@@ -60,22 +49,3 @@ def test_approx_counts_within_ten_percent(spark, data_dir):
     assert est.token_count == stats.token_count
     assert abs(est.distinct_estimate - stats.distinct_tokens) <= 0.1 * stats.distinct_tokens
     _check_top_words(spark, docs)
-
-
-def test_top_words_returns_every_token_above_one_kth_when_summaries_prune(spark):
-    from collections import Counter
-
-    from tallyline.plans.words import approx_top_words
-
-    # A made-up corpus of 400 tokens over 35 distinct values, more than the 20 counters per task that
-    # k=3 and floor=0.05 give, so the summaries must prune. A and B each hold at least a third.
-    tokens = ["A"] * 134 + ["B"] * 134 + ["C"] * 100 + [f"t{i}" for i in range(32)]
-    lines = [" ".join(tokens[i : i + 8]) for i in range(0, len(tokens), 8)]
-    df = spark.createDataFrame([(line,) for line in lines], "line string").repartition(4)
-    truth = Counter(tokens)
-    total = sum(truth.values())
-    got = {r.word: r.count_estimate for r in approx_top_words(df, k=3, floor=0.05).collect()}
-    assert {"A", "B"} <= set(got) and len(got) <= 3
-    for word, estimate in got.items():
-        assert truth[word] >= total * 0.05
-        assert truth[word] <= estimate <= truth[word] + total * 0.05

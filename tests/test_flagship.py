@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from conftest import JOB_FAILED
+from helpers import JOB_FAILED
 
 from tallyline.plans import jobs, purchases
 
-# Made-up users and transactions that mix tabs with runs of spaces.
+# Users and transactions with a known result, which mix tabs with runs of spaces.
 USERS = ["1\tu1@example.com     EN\tUS", "2   u2@example.com    FR  FR", "3\tu3@example.com\t    EN\tGB"]
 TRANSACTIONS = [
     "1\t1\t1\t300\tjumper",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_same, duck_rows
+from helpers import assert_same, duck_rows
 from pyspark.sql import functions as F
 
 from tallyline.plans import generate, ingest
@@ -18,7 +18,7 @@ def _codes(spark, n, prefix=""):
 
 
 def _products(spark):
-    items = [("jumper", 300), ("blazer", 500), ("shirt", 100), ("trousers", 50), ("pants", 10)]
+    items = [("teapot", 35), ("lantern", 80), ("kite", 12), ("drum", 140), ("ladder", 66)]
     return spark.createDataFrame(items, "product string, price int")
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import JOB_FAILED
+from helpers import JOB_FAILED
 
 from tallyline.plans import jobs
 from tallyline.sinks.text import key_value_lines, record_lines, write_lines

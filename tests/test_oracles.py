@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import assert_same
+from helpers import assert_same
 from tallyline.plans import feed, ingest, jobs, purchases, words
 
 TABLES = ("purchase_lines", "shopper_lines", "doc_lines", "purchase_feed", "country_codes", "language_codes", "product_prices")
@@ -38,12 +38,12 @@ CASES = {
     "transactions_dedup": (jobs.transactions_dedup_from_tables, ingest.TRANSACTIONS_DEDUP_SQL),
     "transaction_lines_by_source": (ingest.transaction_lines_by_source_from_tables, ingest.TRANSACTION_LINES_BY_SOURCE_SQL),
     "transaction_resends": (ingest.transaction_resends_from_tables, ingest.TRANSACTION_RESENDS_SQL),
-    "word_count": (words.word_count_from_tables, words.WORD_COUNT_SQL),
+    "word_count": (jobs.word_count_from_tables, words.WORD_COUNT_SQL),
     "word_count_tuples": (jobs.word_count_tuples_from_tables, words.WORD_COUNT_SQL),
     "word_count_by_source": (words.word_count_by_source_from_tables, words.WORD_COUNT_BY_SOURCE_SQL),
     "word_count_top_k": (words.word_count_top_k_from_tables, words.WORD_COUNT_TOP_K_SQL),
     "word_stats": (words.word_stats_from_tables, words.WORD_STATS_SQL),
-    "line_match_counts": (words.line_match_counts_from_tables, words.LINE_MATCH_COUNTS_SQL),
+    "line_match_counts": (jobs.line_match_counts_from_tables, words.LINE_MATCH_COUNTS_SQL),
     "line_match_counts_by_source": (words.line_match_counts_by_source_from_tables, words.LINE_MATCH_COUNTS_BY_SOURCE_SQL),
     "late_messages": (feed.late_messages_from_tables, feed.LATE_MESSAGES_SQL),
     "feed_quality_by_partition": (feed.feed_quality_by_partition_from_tables, feed.FEED_QUALITY_BY_PARTITION_SQL),

@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import assert_same
+from helpers import assert_same
 from tallyline.plans import feed, words
 from tallyline.streaming import jobs, sources
 
@@ -104,14 +104,19 @@ def test_watermarked_windows_drop_late_messages(spark, scratch):
         jobs.window_counts(sources.feed_files(spark, landing), late, late_ck, lateness="1 hour").awaitTermination()
         jobs.window_counts(sources.feed_files(spark, landing), every, every_ck).awaitTermination()
 
-    def counts(path):
-        return {
-            (r.window_start.strftime("%H:%M"), r.quantity): r.message_count
-            for r in spark.read.parquet(path).filter("window_start < '2026-11-01 12:30:00'").collect()
-        }
+    def counts(found):
+        return {(r.window_start.strftime("%H:%M"), r.quantity): r.message_count for r in found.collect()}
 
     # The 10:01 message arrives after the watermark has passed 11:00, so the watermarked job drops it.
-    assert counts(late) == {("10:00", 1): 2, ("10:10", 1): 1, ("12:00", 1): 1}
-    assert counts(every) == {("10:00", 1): 3, ("10:10", 1): 1, ("12:00", 1): 1}
-    emitted = spark.read.parquet(late)
-    assert emitted.count() == emitted.select("window_start", "quantity").distinct().count()
+    newest = {("13:30", 1): 1, ("23:00", 1): 1}
+    assert counts(jobs.final_window_counts(spark, late)) == {("10:00", 1): 2, ("10:10", 1): 1, ("12:00", 1): 1} | newest
+    assert counts(spark.read.parquet(every)) == {("10:00", 1): 3, ("10:10", 1): 1, ("12:00", 1): 1} | newest
+
+
+def test_a_table_streams_alike_from_one_file_and_from_a_folder_of_files(spark, scratch, data_dir):
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "purchase_feed.parquet"))
+    rows.repartition(3).write.parquet(os.path.join(scratch, "purchase_feed.parquet"))
+    for run in (feed.stream_transactions_ingest_from_tables, feed.stream_window_counts_from_tables):
+        one, many = run(spark, os.path.join(data_dir, "sf0.001")), run(spark, scratch)
+        assert one.count() == many.count() > 0
+        assert one.exceptAll(many).isEmpty()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tallyline.sources.text import read_lines, read_plain_lines
 
 
@@ -45,3 +47,23 @@ def test_line_numbers_across_many_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {i + 1: s for i, s in enumerate(lines)}
+
+
+def test_names_come_as_they_are_on_disk(spark, scratch):
+    root = os.path.join(scratch, "a root+")
+    os.makedirs(os.path.join(root, "sub dir"))
+    names = ["a b.txt", "c+d.txt", "50%.txt", "\u00e9.txt", "sub dir/e%20f.txt"]
+    for name in names:
+        with open(os.path.join(root, name), "w") as file:
+            file.write("one\ntwo\n")
+    rows = {(r.src, r.line_no, r.line) for r in read_lines(spark, root).collect()}
+    assert rows == {(name, i, line) for name in names for i, line in ((1, "one"), (2, "two"))}
+
+
+def test_files_that_spark_would_skip_are_refused(spark, scratch):
+    for name in ("a.txt", "_SUCCESS", ".a.txt.crc"):
+        open(os.path.join(scratch, name), "w").close()
+    assert read_lines(spark, scratch).count() == 0
+    open(os.path.join(scratch, "_x.txt"), "w").close()
+    with pytest.raises(ValueError, match="_x.txt"):
+        read_lines(spark, scratch)
