@@ -151,8 +151,8 @@ def test_plan_parses_each_line_once_and_stays_in_the_jvm(spark):
 
 
 def _line_tables(spark, folder, tx_lines, user_lines):
-    lines_df(spark, tx_lines).write.parquet(os.path.join(folder, "purchase_lines.parquet"))
-    lines_df(spark, user_lines).write.parquet(os.path.join(folder, "shopper_lines.parquet"))
+    lines_df(spark, tx_lines).write.parquet(os.path.join(folder, "clean_purchase_lines.parquet"))
+    lines_df(spark, user_lines).write.parquet(os.path.join(folder, "clean_shopper_lines.parquet"))
     return folder
 
 
