@@ -101,9 +101,9 @@ def _describe() -> Callable:
 
 
 def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted Jaccard similarity of two texts per row."""
+    """The first four columns, and the weighted Jaccard similarity of the two texts that follow."""
     for batch in batches:
-        left, right = (batch.column(i).to_pylist() for i in (2, 3))
+        left, right = (batch.column(i).to_pylist() for i in (4, 5))
         for a, b in slices([len(x) + len(y) for x, y in zip(left, right, strict=True)], CHUNK_CHARS):
             owner, code, count = map(np.concatenate, zip(shingles(left[a:b]), shingles(right[a:b]), strict=True))
             order = np.lexsort((code, owner))
@@ -111,29 +111,27 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.flatnonzero((np.diff(code) == 0) & (np.diff(owner) == 0))
             shared = np.bincount(owner[both], np.minimum(count[both], count[both + 1]), minlength=b - a)
             total = np.bincount(owner, count, minlength=b - a)
-            yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(a, b - a) for i in (0, 1)), pa.array(shared / (total - shared))], ["left", "right", "similarity"])
+            same = [batch.column(i).slice(a, b - a) for i in range(4)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(shared / (total - shared))], ["left", "right", "class", "centre_class", "similarity"])
 
 
-def _joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``classes`` (content, class) with the classes that ``links`` (left, right) connect merged into the smallest.
+def _connected(links: DataFrame) -> DataFrame:
+    """The class of each text that ``links`` (left, right) name: content and class, the smallest content linked to it.
 
-    Every class takes the smallest label among its neighbours, then the label
+    Every text takes the smallest label among its neighbours, then the label
     that this one has by now, until nothing changes.
     """
-    both = links.select("left", "right").union(links.select("right", "left")).distinct()
-    both = stored(both, "class-links")
-    labels = stored(both.groupBy("left").agg(F.least(F.min("right"), F.col("left")).alias("label")), "class-labels")
+    both = stored(links.select("left", "right").union(links.select("right", "left")), "all-links")
+    labels = stored(both.groupBy("left").agg(F.least(F.min("right"), F.col("left")).alias("label")), "labels")
     while True:
-        seen = both.join(labels.select(F.col("left").alias("right"), F.col("label").alias("near")), "right")
-        least = seen.groupBy("left").agg(F.min("near").alias("near"))
+        near = both.join(labels.select(F.col("left").alias("right"), F.col("label").alias("near")), "right")
+        least = near.groupBy("left").agg(F.min("near").alias("near"))
         stepped = labels.join(least, "left").select("left", F.least("label", "near").alias("label"), F.col("label").alias("old"))
         jump = labels.select(F.col("left").alias("label"), F.col("label").alias("next"))
-        moved = stored(stepped.join(jump, "label", "left").select("left", F.least("label", "next").alias("label"), "old"), "class-labels")
+        moved = stored(stepped.join(jump, "label").select("left", F.least("label", "next").alias("label"), "old"), "labels")
         labels = moved.select("left", "label")
         if moved.where("label != old").isEmpty():
-            break
-    merged = labels.withColumnRenamed("left", "class")
-    return stored(classes.join(merged, "class", "left").select("content", F.coalesce("label", "class").alias("class")), "classes")
+            return labels.select(F.col("left").alias("content"), F.col("label").alias("class"))
 
 
 def _candidates(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
@@ -148,10 +146,12 @@ def _candidates(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     centre = F.min(F.struct(rank.alias("rank"), "content", "class")).alias("centre")
     centres = known.groupBy("bucket").agg(centre, F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     pairs = known.join(centres, "bucket").where("class != centre.class")
-    return pairs.select(F.least("content", "centre.content").alias("left"), F.greatest("content", "centre.content").alias("right")).distinct()
+    return pairs.select(
+        F.col("content").alias("left"), F.col("centre.content").alias("right"), "class", F.col("centre.class").alias("centre_class")
+    ).distinct()
 
 
-def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """The class of every document: key (see ``row_key``), doc_id, class_id and first.
 
     Documents are in one class if links of at least ``min_similarity`` lead
@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "t
     compared once. Null, empty and blank texts are copies of each other.
     Repeated rows share a key and a class.
     """
-    keyed = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
+    keyed = docs.select("doc_id", row_key().alias("key"), "text")
     flat = keyed.select("doc_id", "key.a", "key.b", "text")
     described = map_texts(flat, _describe, "c1 long, c2 long, buckets array<long>, has_words boolean", keep=("doc_id", "a", "b"))
     key, content = F.struct("a", "b").alias("key"), F.struct("c1", "c2").alias("content")
@@ -176,24 +176,25 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "t
     sources = stored(keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).select("content", "text"), "candidate-texts")
     members, classes = buckets.select("bucket", "content"), stored(wanted.select("content", F.col("content").alias("class")), "classes")
 
-    turn, tested = 0, None
+    # Until all links are known, a text's class is that of a centre it's linked to. This only saves comparisons.
+    turn, tested, linked = 0, None, None
+    text = lambda side: sources.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}"))
+    kind = "struct<c1:long,c2:long>"
     while True:
         turn += 1
         pairs = _candidates(members, classes, turn)
         pairs = stored(pairs.join(tested, ["left", "right"], "left_anti") if tested else pairs, "pairs")
-        tested = tested.union(pairs) if tested else pairs
-        left = sources.select(F.col("content").alias("left"), F.col("text").alias("text_left"))
-        right = sources.select(F.col("content").alias("right"), F.col("text").alias("text_right"))
-        compared = pairs.join(left, "left").join(right, "right").select("left", "right", "text_left", "text_right")
-        pair = "struct<c1:long,c2:long>"
-        links = stored(compared.mapInArrow(_similarity, f"left {pair}, right {pair}, similarity double").where(F.col("similarity") >= min_similarity), "links")
+        compared = pairs.join(text("left"), "left").join(text("right"), "right").select(*pairs.columns, "text_left", "text_right")
+        measured = compared.mapInArrow(_similarity, f"left {kind}, right {kind}, class {kind}, centre_class {kind}, similarity double")
+        links = stored(measured.where(F.col("similarity") >= min_similarity), "links")
+        tested, linked = (t.union(new) if t else new for t, new in ((tested, pairs.select("left", "right")), (linked, links)))
         if turn > 1 and links.isEmpty():
             break
-        of = lambda side: classes.select(F.col("content").alias(side), F.col("class").alias(f"class_{side}"))
-        between = links.join(of("left"), "left").join(of("right"), "right")
-        classes = _joined_classes(classes, between.select(F.col("class_left").alias("left"), F.col("class_right").alias("right")))
+        joined = links.groupBy("class").agg(F.min("centre_class").alias("centre_class"))
+        classes = stored(classes.join(joined, "class", "left").select("content", F.coalesce("centre_class", "class").alias("class")), "classes")
 
-    labelled = stored(found.join(classes, "content", "left").select("doc_id", "key", F.coalesce("class", "content").alias("class")), "labelled")
+    labelled = found.join(_connected(linked), "content", "left").select("doc_id", "key", F.coalesce("class", "content").alias("class"))
+    labelled = stored(labelled, "labelled")
     # Null ids come last here, so that a class has a number if any member does.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")).alias("head")
     return labelled.join(labelled.groupBy("class").agg(first), "class").select(
