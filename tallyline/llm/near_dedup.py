@@ -6,10 +6,12 @@ the count. Every register of a signature keeps its earliest point. Two texts
 agree in a register with the probability of their weighted Jaccard similarity:
 the sum of the smaller counts over the sum of the larger.
 
-Texts that agree in all registers of a band meet in a bucket. There they are
-compared with one text of the bucket instead of with each other, on their whole
-multisets. Texts found similar join one class. Buckets that still hold several
-classes are compared again around other texts, until a turn finds no link.
+Texts that agree in all registers of a band meet in a bucket. Each is first
+compared with the centre of one of its buckets, on their whole multisets, and
+texts found similar join one class. In buckets that still hold several classes,
+texts of different classes meet in cells of bounded size. Large buckets are
+dealt into new cells until a turn finds no link. Pairs whose signatures agree in
+too few registers are left out before their texts are moved.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.repeats import ODD, mixed, text_symbols, word_symbols
@@ -28,6 +30,9 @@ from tallyline.sinks.workdir import stored
 SHINGLE = 5
 BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
+# Texts of a bucket that meet at once.
+CELL = 32
+CONTENT = "struct<c1:long,c2:long>"
 
 
 def shingles(texts: list[str | None], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,20 +95,68 @@ def _describe() -> Callable:
             total = np.zeros(len(texts), np.uint64)
             np.add.at(total, owner, mixed(code + np.uint64(salt)) * count.astype(np.uint64))
             content.append(total.view(np.int64))
-        bands = bag_min_hash(owner, code, count, len(texts)).view(np.uint64).reshape(len(texts), BANDS, ROWS)
+        registers = bag_min_hash(owner, code, count, len(texts)).view(np.uint64)
+        bands = registers.reshape(len(texts), BANDS, ROWS)
         key = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(texts), 1), np.uint64)
         for row in range(ROWS):
             key = mixed(key * ODD + bands[:, :, row])
         buckets = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BANDS, key.ravel().view(np.int64))
-        return [*content, buckets, np.bincount(owner, minlength=len(texts)) > 0]
+        # One byte of each register is enough to estimate a similarity.
+        signature = [row.tobytes() for row in mixed(registers).astype(np.uint8)]
+        return [*content, buckets, signature, np.bincount(owner, minlength=len(texts)) > 0]
 
     return work
 
 
+def _registers(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+
+
+def _likeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the last column, a second signature, by the share of registers in which it agrees with the one before."""
+    for batch in batches:
+        *same, other = batch.columns
+        alike = (_registers(same[-1]) == _registers(other)).mean(1)
+        yield pa.RecordBatch.from_arrays([*same, pa.array(alike)], [*batch.schema.names[:-1], "likeness"])
+
+
+def _pairs_in_cells(min_likeness: float) -> Callable:
+    """Pairs of texts of one cell, but of different classes, whose signatures agree well enough. Cells arrive in order."""
+
+    def pairs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bucket, cell, group = (rows.column(name).to_numpy() for name in ("bucket", "cell", "class"))
+        registers, content = _registers(rows.column("signature")), rows.column("content")
+        at = np.arange(len(bucket) - 1)
+        step = 1
+        while len(at := at[at + step < len(bucket)]):
+            at = at[(bucket[at] == bucket[at + step]) & (cell[at] == cell[at + step])]
+            apart = at[group[at] != group[at + step]]
+            left = apart[(registers[apart] == registers[apart + step]).mean(1) >= min_likeness]
+            yield pa.RecordBatch.from_arrays([content.take(pa.array(i)) for i in (left, left + step)], ["left", "right"])
+            step += 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.concat_batches([rest, batch]) if rest else batch
+            bucket, cell = rows.column("bucket").to_numpy(), rows.column("cell").to_numpy()
+            # The last cell may go on in the next batch.
+            ended = np.flatnonzero((bucket != bucket[-1]) | (cell != cell[-1]))
+            cut = ended[-1] + 1 if len(ended) else 0
+            yield from pairs(rows.slice(0, cut))
+            rest = rows.slice(cut)
+        if rest:
+            yield from pairs(rest)
+
+    return run
+
+
 def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first four columns, and the weighted Jaccard similarity of the two texts that follow."""
+    """The first two columns, and the weighted Jaccard similarity of the two texts that follow."""
     for batch in batches:
-        left, right = (batch.column(i).to_pylist() for i in (4, 5))
+        left, right = (batch.column(i).to_pylist() for i in (2, 3))
         for a, b in slices([len(x) + len(y) for x, y in zip(left, right, strict=True)], CHUNK_CHARS):
             owner, code, count = map(np.concatenate, zip(shingles(left[a:b]), shingles(right[a:b]), strict=True))
             order = np.lexsort((code, owner))
@@ -111,8 +164,16 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.flatnonzero((np.diff(code) == 0) & (np.diff(owner) == 0))
             shared = np.bincount(owner[both], np.minimum(count[both], count[both + 1]), minlength=b - a)
             total = np.bincount(owner, count, minlength=b - a)
-            same = [batch.column(i).slice(a, b - a) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([*same, pa.array(shared / (total - shared))], ["left", "right", "class", "centre_class", "similarity"])
+            same = [batch.column(i).slice(a, b - a) for i in range(2)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(shared / (total - shared))], ["left", "right", "similarity"])
+
+
+def _links(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Those ``pairs`` (left, right) whose whole texts are similar."""
+    text = lambda side: texts.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}"))
+    both = pairs.join(text("left"), "left").join(text("right"), "right").select("left", "right", "text_left", "text_right")
+    measured = both.mapInArrow(_similarity, f"left {CONTENT}, right {CONTENT}, similarity double")
+    return stored(measured.where(F.col("similarity") >= min_similarity).select("left", "right"), "links")
 
 
 def _connected(links: DataFrame) -> DataFrame:
@@ -134,21 +195,20 @@ def _connected(links: DataFrame) -> DataFrame:
             return labels.select(F.col("left").alias("content"), F.col("label").alias("class"))
 
 
-def _candidates(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs of texts of different classes: each text with the one that this turn puts first in its bucket.
+def _open_pairs(members: DataFrame, classes: DataFrame, turn: int, min_likeness: float) -> DataFrame:
+    """Pairs of texts that share a bucket, but no class yet.
 
-    In the first turn all buckets agree on the order, so the many buckets of a
-    large group have few centres. Later turns order each bucket anew, so that a
-    text meets another centre in each of its buckets.
+    Buckets are dealt into cells of about ``CELL`` texts, anew in each turn,
+    and all texts of a cell meet. One turn is enough for a bucket of one cell.
     """
-    known = buckets.join(classes, "content")
-    rank: Column = F.xxhash64(F.lit(turn), "content") if turn == 1 else F.xxhash64(F.lit(turn), "bucket", "content")
-    centre = F.min(F.struct(rank.alias("rank"), "content", "class")).alias("centre")
-    centres = known.groupBy("bucket").agg(centre, F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    pairs = known.join(centres, "bucket").where("class != centre.class")
-    return pairs.select(
-        F.col("content").alias("left"), F.col("centre.content").alias("right"), "class", F.col("centre.class").alias("centre_class")
-    ).distinct()
+    known = members.join(classes, "content", "left").select("bucket", "n", "content", "signature", F.coalesce("class", "content").alias("class"))
+    if turn > 1:
+        known = known.where(F.col("n") > CELL)
+    several = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    cell = F.pmod(F.xxhash64(F.lit(turn), "content"), F.ceil(F.col("n") / CELL))
+    dealt = known.join(several.select("bucket"), "bucket").select("bucket", cell.alias("cell"), "content", "signature", F.col("class.c1").alias("class"))
+    ordered = dealt.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "content")
+    return ordered.mapInArrow(_pairs_in_cells(min_likeness), f"left {CONTENT}, right {CONTENT}").distinct()
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -161,39 +221,45 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     compared once. Null, empty and blank texts are copies of each other.
     Repeated rows share a key and a class.
     """
+    # Five standard errors below: a similar pair falls short once in a million times.
+    min_likeness = min_similarity - 5 * (min_similarity * (1 - min_similarity) / REGISTERS) ** 0.5
     keyed = docs.select("doc_id", row_key().alias("key"), "text")
     flat = keyed.select("doc_id", "key.a", "key.b", "text")
-    described = map_texts(flat, _describe, "c1 long, c2 long, buckets array<long>, has_words boolean", keep=("doc_id", "a", "b"))
+    made = "c1 long, c2 long, buckets array<long>, signature binary, has_words boolean"
+    described = map_texts(flat, _describe, made, keep=("doc_id", "a", "b"))
     key, content = F.struct("a", "b").alias("key"), F.struct("c1", "c2").alias("content")
-    found = stored(described.select("doc_id", key, content, "buckets", "has_words"), "signatures")
+    found = stored(described.select("doc_id", key, content, "buckets", "signature", "has_words"), "signatures")
 
-    texts = found.where("has_words").groupBy("content").agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
-    placed = texts.select("content", "key", F.explode("buckets").alias("bucket"))
+    one = F.min(F.struct("key", "buckets", "signature")).alias("one")
+    texts = stored(found.where("has_words").groupBy("content").agg(one).select("content", "one.*"), "distinct-texts")
+    placed = texts.select("content", "key", "signature", F.explode("buckets").alias("bucket"))
+    centre = F.min(F.struct("content", "signature")).alias("centre")
     # Written first, so that the join can split a bucket that holds a large part of all texts.
-    crowded = stored(placed.groupBy("bucket").count().where("count > 1").select("bucket"), "crowded-buckets")
-    buckets = stored(placed.join(crowded, "bucket"), "buckets")
-    wanted = buckets.select("content", "key").distinct()
+    crowded = stored(placed.groupBy("bucket").agg(F.count("*").alias("n"), centre).where("n > 1"), "crowded-buckets")
+    centre, other = F.col("centre.content").alias("centre"), F.col("centre.signature").alias("other")
+    met = placed.join(crowded, "bucket").select("bucket", "n", "content", "key", centre, "signature", other)
+    kinds = f"bucket long, n long, content {CONTENT}, key struct<a:long,b:long>, centre {CONTENT}, signature binary, likeness double"
+    members = stored(met.mapInArrow(_likeness, kinds), "members")
+    wanted = members.select("content", "key").distinct()
     sources = stored(keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).select("content", "text"), "candidate-texts")
-    members, classes = buckets.select("bucket", "content"), stored(wanted.select("content", F.col("content").alias("class")), "classes")
 
-    # Until all links are known, a text's class is that of a centre it's linked to. This only saves comparisons.
-    turn, tested, linked = 0, None, None
-    text = lambda side: sources.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}"))
-    kind = "struct<c1:long,c2:long>"
+    # First each text meets one centre, if possible one that it resembles. That gathers large groups with few comparisons.
+    best = F.min(F.struct((F.col("likeness") < min_similarity).alias("doubtful"), "centre")).alias("best")
+    likely = members.where((F.col("content") != F.col("centre")) & (F.col("likeness") >= min_likeness)).groupBy("content").agg(best)
+    pairs = stored(likely.select(F.col("content").alias("left"), F.col("best.centre").alias("right")), "pairs")
+    links = _links(pairs, sources, min_similarity)
+    classes, turn = _connected(links), 0
     while True:
         turn += 1
-        pairs = _candidates(members, classes, turn)
-        pairs = stored(pairs.join(tested, ["left", "right"], "left_anti") if tested else pairs, "pairs")
-        compared = pairs.join(text("left"), "left").join(text("right"), "right").select(*pairs.columns, "text_left", "text_right")
-        measured = compared.mapInArrow(_similarity, f"left {kind}, right {kind}, class {kind}, centre_class {kind}, similarity double")
-        links = stored(measured.where(F.col("similarity") >= min_similarity), "links")
-        tested, linked = (t.union(new) if t else new for t, new in ((tested, pairs.select("left", "right")), (linked, links)))
-        if turn > 1 and links.isEmpty():
+        pairs = stored(_open_pairs(members, classes, turn, min_likeness), "pairs")
+        if pairs.isEmpty():
+            break
+        links = _links(pairs, sources, min_similarity)
+        if links.isEmpty():
             break
-        joined = links.groupBy("class").agg(F.min("centre_class").alias("centre_class"))
-        classes = stored(classes.join(joined, "class", "left").select("content", F.coalesce("centre_class", "class").alias("class")), "classes")
+        classes = _connected(links.union(classes))
 
-    labelled = found.join(_connected(linked), "content", "left").select("doc_id", "key", F.coalesce("class", "content").alias("class"))
+    labelled = found.join(classes, "content", "left").select("doc_id", "key", F.coalesce("class", "content").alias("class"))
     labelled = stored(labelled, "labelled")
     # Null ids come last here, so that a class has a number if any member does.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")).alias("head")
