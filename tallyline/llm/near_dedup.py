@@ -120,35 +120,88 @@ def _likeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*same, pa.array(alike)], [*batch.schema.names[:-1], "likeness"])
 
 
-def _pairs_in_cells(min_likeness: float) -> Callable:
-    """Pairs of texts of one cell, but of different classes, whose signatures agree well enough. Cells arrive in order."""
-
-    def pairs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        bucket, cell, group = (rows.column(name).to_numpy() for name in ("bucket", "cell", "class"))
-        registers, content = _registers(rows.column("signature")), rows.column("content")
-        at = np.arange(len(bucket) - 1)
-        step = 1
-        while len(at := at[at + step < len(bucket)]):
-            at = at[(bucket[at] == bucket[at + step]) & (cell[at] == cell[at + step])]
-            apart = at[group[at] != group[at + step]]
-            left = apart[(registers[apart] == registers[apart + step]).mean(1) >= min_likeness]
-            yield pa.RecordBatch.from_arrays([content.take(pa.array(i)) for i in (left, left + step)], ["left", "right"])
-            step += 1
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same ordered rows in batches that split no cell. The columns ``bucket`` and ``cell`` name a row's cell."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.concat_batches([rest, batch]) if rest else batch
+        cut = _cell_starts(rows)[-1]
+        if cut:
+            yield rows.slice(0, cut)
+        rest = rows.slice(cut)
+    if rest:
+        yield rest
+
+
+def _cell_starts(rows: pa.RecordBatch) -> np.ndarray:
+    bucket, cell = (rows.column(name).to_numpy() for name in ("bucket", "cell"))
+    return np.flatnonzero(np.concatenate([[True], (np.diff(bucket) != 0) | (np.diff(cell) != 0)]))
+
+
+def _candidates(rows: pa.RecordBatch, min_likeness: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs within a cell that are of different classes, and whose signatures agree well enough."""
+    starts, group, registers = _cell_starts(rows), rows.column("class").to_numpy(), _registers(rows.column("signature"))
+    ends = np.repeat(np.append(starts[1:], rows.num_rows), np.diff(np.append(starts, rows.num_rows)))
+    found, at, step = [np.zeros((2, 0), np.int64)], np.arange(rows.num_rows), 1
+    while len(at := at[at + step < ends[at]]):
+        apart = at[group[at] != group[at + step]]
+        left = apart[(registers[apart] == registers[apart + step]).mean(1) >= min_likeness]
+        found.append(np.stack([left, left + step]))
+        step += 1
+    return tuple(np.concatenate(found, 1))
+
+
+def _rows_with_candidates(min_likeness: float) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_cells(batches):
+            yield rows.take(pa.array(np.unique(np.concatenate(_candidates(rows, min_likeness)))))
+
+    return run
+
+
+def _jaccard(owner: np.ndarray, code: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+    """The weighted similarity of ``n`` pairs of multisets. ``owner`` is the pair that a shingle of either side belongs to."""
+    order = np.lexsort((code, owner))
+    owner, code, count = owner[order], code[order], count[order]
+    both = np.flatnonzero((np.diff(code) == 0) & (np.diff(owner) == 0))
+    shared = np.bincount(owner[both], np.minimum(count[both], count[both + 1]), minlength=n)
+    return shared / (np.bincount(owner, count, minlength=n) - shared)
+
+
+def _links_in_cells(min_similarity: float, min_likeness: float) -> Callable:
+    """Links between the similar texts of each cell, as few as connect them."""
+
+    def links(rows: pa.RecordBatch) -> pa.RecordBatch:
+        left, right = _candidates(rows, min_likeness)
+        owner, code, count = shingles(rows.column("text").to_pylist())
+        start = np.searchsorted(owner, np.arange(rows.num_rows + 1))
+        size, root = np.diff(start), list(range(rows.num_rows))
+
+        def top(i: int) -> int:
+            while root[i] != i:
+                root[i] = i = root[root[i]]
+            return i
+
+        for a, b in slices((size[left] + size[right]).tolist(), CHUNK_CHARS):
+            side = np.concatenate([left[a:b], right[a:b]])
+            pair = np.repeat(np.tile(np.arange(b - a), 2), size[side])
+            place = np.arange(len(pair)) + np.repeat(start[side] - np.cumsum(size[side]) + size[side], size[side])
+            similar = np.flatnonzero(_jaccard(pair, code[place], count[place], b - a) >= min_similarity) + a
+            for i, j in zip(left[similar].tolist(), right[similar].tolist(), strict=True):
+                i, j = top(i), top(j)
+                root[max(i, j)] = min(i, j)
+        joined = [i for i in range(rows.num_rows) if root[i] != i]
+        content = rows.column("content")
+        return pa.RecordBatch.from_arrays([content.take(pa.array(x, pa.int64())) for x in (joined, [top(i) for i in joined])], ["left", "right"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.concat_batches([rest, batch]) if rest else batch
-            bucket, cell = rows.column("bucket").to_numpy(), rows.column("cell").to_numpy()
-            # The last cell may go on in the next batch.
-            ended = np.flatnonzero((bucket != bucket[-1]) | (cell != cell[-1]))
-            cut = ended[-1] + 1 if len(ended) else 0
-            yield from pairs(rows.slice(0, cut))
-            rest = rows.slice(cut)
-        if rest:
-            yield from pairs(rest)
+        for rows in _whole_cells(batches):
+            bounds = np.append(_cell_starts(rows), rows.num_rows)
+            chars = np.append(0, np.cumsum([len(t) for t in rows.column("text").to_pylist()]))
+            for a, b in slices(np.diff(chars[bounds]).tolist(), CHUNK_CHARS):
+                yield links(rows.slice(bounds[a], bounds[b] - bounds[a]))
 
     return run
 
@@ -158,17 +211,12 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = (batch.column(i).to_pylist() for i in (2, 3))
         for a, b in slices([len(x) + len(y) for x, y in zip(left, right, strict=True)], CHUNK_CHARS):
-            owner, code, count = map(np.concatenate, zip(shingles(left[a:b]), shingles(right[a:b]), strict=True))
-            order = np.lexsort((code, owner))
-            owner, code, count = owner[order], code[order], count[order]
-            both = np.flatnonzero((np.diff(code) == 0) & (np.diff(owner) == 0))
-            shared = np.bincount(owner[both], np.minimum(count[both], count[both + 1]), minlength=b - a)
-            total = np.bincount(owner, count, minlength=b - a)
+            both = map(np.concatenate, zip(shingles(left[a:b]), shingles(right[a:b]), strict=True))
             same = [batch.column(i).slice(a, b - a) for i in range(2)]
-            yield pa.RecordBatch.from_arrays([*same, pa.array(shared / (total - shared))], ["left", "right", "similarity"])
+            yield pa.RecordBatch.from_arrays([*same, pa.array(_jaccard(*both, b - a))], ["left", "right", "similarity"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _links_to_centres(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Those ``pairs`` (left, right) whose whole texts are similar."""
     text = lambda side: texts.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}"))
     both = pairs.join(text("left"), "left").join(text("right"), "right").select("left", "right", "text_left", "text_right")
@@ -195,8 +243,8 @@ def _connected(links: DataFrame) -> DataFrame:
             return labels.select(F.col("left").alias("content"), F.col("label").alias("class"))
 
 
-def _open_pairs(members: DataFrame, classes: DataFrame, turn: int, min_likeness: float) -> DataFrame:
-    """Pairs of texts that share a bucket, but no class yet.
+def _links_within_buckets(members: DataFrame, classes: DataFrame, texts: DataFrame, turn: int, min_similarity: float, min_likeness: float) -> DataFrame:
+    """Links between texts that share a bucket, but no class yet.
 
     Buckets are dealt into cells of about ``CELL`` texts, anew in each turn,
     and all texts of a cell meet. One turn is enough for a bucket of one cell.
@@ -205,10 +253,13 @@ def _open_pairs(members: DataFrame, classes: DataFrame, turn: int, min_likeness:
     if turn > 1:
         known = known.where(F.col("n") > CELL)
     several = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    cell = F.pmod(F.xxhash64(F.lit(turn), "content"), F.ceil(F.col("n") / CELL))
-    dealt = known.join(several.select("bucket"), "bucket").select("bucket", cell.alias("cell"), "content", "signature", F.col("class.c1").alias("class"))
-    ordered = dealt.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "content")
-    return ordered.mapInArrow(_pairs_in_cells(min_likeness), f"left {CONTENT}, right {CONTENT}").distinct()
+    cell = F.pmod(F.xxhash64(F.lit(turn), "content"), F.ceil(F.col("n") / CELL)).alias("cell")
+    dealt = known.join(several.select("bucket"), "bucket").select("bucket", cell, "content", "signature", F.col("class.c1").alias("class"))
+    in_order = lambda rows: rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
+    # Signatures meet first, so that only texts with a likely partner are moved.
+    likely = stored(in_order(dealt).mapInArrow(_rows_with_candidates(min_likeness), dealt.schema), "likely")
+    found = in_order(likely.join(texts, "content")).mapInArrow(_links_in_cells(min_similarity, min_likeness), f"left {CONTENT}, right {CONTENT}")
+    return stored(found.distinct(), "links")
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -247,14 +298,10 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     best = F.min(F.struct((F.col("likeness") < min_similarity).alias("doubtful"), "centre")).alias("best")
     likely = members.where((F.col("content") != F.col("centre")) & (F.col("likeness") >= min_likeness)).groupBy("content").agg(best)
     pairs = stored(likely.select(F.col("content").alias("left"), F.col("best.centre").alias("right")), "pairs")
-    links = _links(pairs, sources, min_similarity)
-    classes, turn = _connected(links), 0
+    classes, turn = _connected(_links_to_centres(pairs, sources, min_similarity)), 0
     while True:
         turn += 1
-        pairs = stored(_open_pairs(members, classes, turn, min_likeness), "pairs")
-        if pairs.isEmpty():
-            break
-        links = _links(pairs, sources, min_similarity)
+        links = _links_within_buckets(members, classes, sources, turn, min_similarity, min_likeness)
         if links.isEmpty():
             break
         classes = _connected(links.union(classes))
