@@ -96,10 +96,16 @@ def write_countries_by_quantity_valid(
     ``source`` telling transactions from users) as Parquet under
     ``quarantine_path`` and ``quantity<TAB>country_count`` lines to
     ``output_path``. Never fails on data. Returns the counts.
+
+    The purchases are read twice: for the distinct buyers of each quantity,
+    which also give the unknown buyers, and for the lines set aside.
     """
-    result = purchases.countries_by_quantity_valid(purchase_lines, shopper_lines)
+    buyers = stored(purchases.quantity_buyers(purchase_lines), "quantity-buyers")
+    countries = stored(purchases.buyer_countries(shopper_lines), "buyer-countries")
+    unknown = stored(buyers.select("user_id").distinct().join(countries, "user_id", "left_anti"), "unknown-buyers")
+    result = purchases.count_buyer_countries(buyers, countries)
     set_aside = (
-        purchases.purchase_set_aside(purchase_lines, shopper_lines)
+        purchases.purchase_set_aside(purchase_lines, unknown)
         .withColumn("source", F.lit("transactions"))
         .unionByName(purchases.user_set_aside(shopper_lines).withColumn("source", F.lit("users")))
     )

@@ -107,27 +107,42 @@ def countries_by_quantity_valid(purchase_lines: DataFrame, shopper_lines: DataFr
     Purchases by unknown buyers add no country, so a quantity bought only by
     unknown buyers counts 0.
     """
-    pairs = valid_purchases(purchase_lines).select("quantity", "user_id").distinct()
-    joined = enrich(pairs, _user_countries(valid_users(shopper_lines)), "user_id", on_missing="ignore")
+    return count_buyer_countries(quantity_buyers(purchase_lines), buyer_countries(shopper_lines))
+
+
+def quantity_buyers(purchase_lines: DataFrame) -> DataFrame:
+    """Every distinct (quantity, user_id) of a valid purchase line."""
+    return valid_purchases(purchase_lines).select("quantity", "user_id").distinct()
+
+
+def buyer_countries(shopper_lines: DataFrame) -> DataFrame:
+    """Every distinct (user_id, country) of a valid user line."""
+    return _user_countries(valid_users(shopper_lines))
+
+
+def count_buyer_countries(buyers: DataFrame, countries: DataFrame) -> DataFrame:
+    """Distinct countries per quantity, from :func:`quantity_buyers` and :func:`buyer_countries`."""
+    joined = enrich(buyers, countries, "user_id", on_missing="ignore")
     return count_distinct_by(joined, "quantity", "country", "country_count")
 
 
-def purchase_set_aside(purchase_lines: DataFrame, shopper_lines: DataFrame) -> DataFrame:
-    """Purchase lines the lenient flagship does not use, with a reason.
+def purchase_set_aside(purchase_lines: DataFrame, unknown_ids: DataFrame) -> DataFrame:
+    """Purchase lines the lenient flagship does not use, with a reason, in one pass over the lines.
 
     Reasons: ``blank``, ``quantity`` or ``user_id`` (field not integer text),
-    and ``unknown_user`` for a valid line whose buyer has no valid user line.
+    and ``unknown_user`` for a valid line whose buyer is in ``unknown_ids``,
+    distinct user ids without a valid user line. Given as a stored table, these
+    are sent to the lines unless they are too many for that.
     """
     tx = purchases(purchase_lines, fields=("quantity", "user_id"))
-    bad = tx.filter(~F.col("valid")).select(
-        "src",
-        "line_no",
-        "line",
-        F.when(F.col("blank"), "blank").when(F.col("quantity").isNull(), "quantity").otherwise("user_id").alias("reason"),
+    marked = tx.join(unknown_ids.select("user_id", F.lit(True).alias("_unknown")), "user_id", "left")
+    reason = (
+        F.when(F.col("valid"), "unknown_user")
+        .when(F.col("blank"), "blank")
+        .when(F.col("quantity").isNull(), "quantity")
+        .otherwise("user_id")
     )
-    known = valid_users(shopper_lines).select("user_id").distinct()
-    orphans = orphan_lines(tx.filter("valid"), known).select("src", "line_no", "line", F.lit("unknown_user").alias("reason"))
-    return bad.unionByName(orphans)
+    return marked.filter(~F.col("valid") | F.col("_unknown").isNotNull()).select("src", "line_no", "line", reason.alias("reason"))
 
 
 def user_set_aside(shopper_lines: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from tallyline.plans.purchases import valid_users
 from tallyline.sources.records import TRANSACTION_FIELDS, purchases
 
 MESSAGE_KEYS = ("kafka_partition", "kafka_offset", "created_at")
+# Tasks that share the messages of one buyer in a join.
+SHARES = 8
 
 
 def messages(feed: DataFrame) -> DataFrame:
@@ -116,6 +118,17 @@ def _known_countries(users: DataFrame) -> DataFrame:
     return _static_side(valid_users(users).select("user_id", "country").distinct())
 
 
+def join_users(valid: DataFrame, users: DataFrame) -> DataFrame:
+    """Left join of messages to ``users`` on ``user_id``, with each buyer's messages dealt over ``SHARES`` tasks.
+
+    One buyer can send a large part of a batch, and Spark does not split the
+    skewed joins of a stream. Every user row is therefore listed once a share.
+    """
+    dealt = valid.withColumn("_share", F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(SHARES)).cast("int"))
+    listed = users.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return dealt.join(listed, ["user_id", "_share"], "left").drop("_share")
+
+
 def countries_by_quantity(
     feed: DataFrame, shopper_lines: DataFrame, result_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -125,8 +138,8 @@ def countries_by_quantity(
     (country null for unknown buyers), which stays small however many
     messages arrive. Each batch rewrites the per-quantity counts.
     """
-    valid = messages(feed).filter("valid").select("quantity", "user_id")
-    pairs = valid.join(_known_countries(shopper_lines), "user_id", "left").groupBy("quantity", "country").count()
+    valid = messages(feed).filter("valid").select(*MESSAGE_KEYS, "quantity", "user_id")
+    pairs = join_users(valid, _known_countries(shopper_lines)).groupBy("quantity", "country").count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.groupBy("quantity").agg(F.count("country").alias("country_count")).write.mode("overwrite").parquet(
@@ -142,7 +155,7 @@ def orphan_transactions(
     """Flag valid transaction messages whose buyer has no valid user line, as they arrive."""
     known = _static_side(valid_users(shopper_lines).select("user_id").distinct().withColumn("_known", F.lit(True)))
     valid = messages(feed).filter("valid").select(*MESSAGE_KEYS, "transaction_id", "user_id")
-    orphans = valid.join(known, "user_id", "left").filter(F.col("_known").isNull())
+    orphans = join_users(valid, known).filter(F.col("_known").isNull())
     out = orphans.select(*MESSAGE_KEYS, "transaction_id", "user_id")
     return _start(out.writeStream.format("parquet").option("path", output_path).outputMode("append"), checkpoint, available_now)
 

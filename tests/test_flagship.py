@@ -150,6 +150,15 @@ def test_plan_parses_each_line_once_and_stays_in_the_jvm(spark):
     assert plan.count("regexp_extract") == 6
 
 
+def test_lines_set_aside_are_parsed_once_and_not_shuffled(spark):
+    ids = spark.createDataFrame([(99,)], "user_id int")
+    lines = lines_df(spark, ["1 2 3", "6 1 99 1 p", "7 x 99 1 p", "8 1 x", " "])
+    found = purchases.purchase_set_aside(lines, ids.hint("broadcast"))
+    assert sorted(r["reason"] for r in found.collect()) == ["blank", "quantity", "unknown_user", "user_id"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
 def _line_tables(spark, folder, tx_lines, user_lines):
     lines_df(spark, tx_lines).write.parquet(os.path.join(folder, "clean_purchase_lines.parquet"))
     lines_df(spark, user_lines).write.parquet(os.path.join(folder, "clean_shopper_lines.parquet"))

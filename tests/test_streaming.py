@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same
 from tallyline.plans import feed, words
@@ -120,3 +121,21 @@ def test_a_table_streams_alike_from_one_file_and_from_a_folder_of_files(spark, s
         one, many = run(spark, os.path.join(data_dir, "sf0.001")), run(spark, scratch)
         assert one.count() == many.count() > 0
         assert one.exceptAll(many).isEmpty()
+
+
+def test_messages_of_one_buyer_are_joined_in_several_tasks(spark):
+    # Made-up messages: buyer 7 sends half of them, and buyer 3 is unknown.
+    sent = spark.createDataFrame([(i % 3, i, 7 if i % 2 else i % 4) for i in range(400)], "kafka_partition int, kafka_offset long, user_id int")
+    users = spark.createDataFrame([(7, "GB"), (7, "FR"), (0, "US"), (2, None)], "user_id int, country string")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        joined = jobs.join_users(sent, users)
+        assert joined.where("user_id = 7").select(F.spark_partition_id()).distinct().count() > 2
+        want = sent.join(users, "user_id", "left")
+        assert sorted(map(repr, joined.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
