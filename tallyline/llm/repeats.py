@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,7 +129,8 @@ def _find_runs(windows: Windows) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2).to_pylist()
-            for a, b in slices([len(t or "") for t in texts], CHUNK_CHARS):
+            # In bytes, so that only a text by itself can reach the size of a piece.
+            for a, b in slices(pc.binary_length(batch.column(2)).to_pylist(), CHUNK_CHARS):
                 codes, sizes = text_symbols(texts[a:b], windows.symbols)
                 step = len(codes) if len(codes) < PIECE else PIECE - windows.length
                 for offset in range(0, len(codes), max(step, 1)):
