@@ -9,9 +9,10 @@ the sum of the smaller counts over the sum of the larger.
 Texts that agree in all registers of a band meet in a bucket. Each is first
 compared with the centre of one of its buckets, on their whole multisets, and
 texts found similar join one class. In buckets that still hold several classes,
-texts of different classes meet in cells of bounded size. Large buckets are
-dealt into new cells until a turn finds no link. Pairs whose signatures agree in
-too few registers are left out before their texts are moved.
+texts of different classes meet in cells of bounded size. A large bucket has
+several cells, and if it holds several classes after that, every two of its
+cells meet, so that all its texts of different classes are compared. Pairs whose
+signatures agree in too few registers are left out before their texts are moved.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 # Texts of a bucket that meet at once.
 CELL = 32
+# Texts on each side where two cells of a large bucket meet.
+SIDE = 256
+# Shingles whose places in the texts of a block are multiplied at once.
+COLUMNS = 4096
 CONTENT = "struct<c1:long,c2:long>"
 
 
@@ -170,6 +175,29 @@ def _jaccard(owner: np.ndarray, code: np.ndarray, count: np.ndarray, n: int) ->
     return shared / (np.bincount(owner, count, minlength=n) - shared)
 
 
+def _block_jaccard(owner: np.ndarray, code: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+    """The weighted similarity of every two of ``n`` multisets.
+
+    Each repeat of a shingle is an element of its own. The smaller of two counts
+    is then a number of common elements, which a matrix product gives for all pairs.
+    """
+    who = np.repeat(owner, count)
+    repeat = np.arange(len(who)) - np.repeat(np.cumsum(count) - count, count)
+    _, element, times = np.unique(mixed(np.repeat(code, count) + repeat.astype(np.uint64) * ODD), return_inverse=True, return_counts=True)
+    common = times[element] > 1
+    column, row = (np.cumsum(times > 1) - 1)[element[common]], who[common]
+    order = np.argsort(column)
+    column, row = column[order], row[order]
+    shared = np.zeros((n, n))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        holds = np.zeros((n, COLUMNS), np.float32)
+        holds[row[a:b], column[a:b] - first] = 1
+        shared += holds @ holds.T
+    size = np.bincount(owner, count, minlength=n)
+    return shared / np.maximum(size[:, None] + size - shared, 1)
+
+
 def _links_in_cells(min_similarity: float, min_likeness: float) -> Callable:
     """Links between the similar texts of each cell, as few as connect them."""
 
@@ -184,11 +212,17 @@ def _links_in_cells(min_similarity: float, min_likeness: float) -> Callable:
                 root[i] = i = root[root[i]]
             return i
 
+        # Where a good part of all texts meet, one product for all is faster than pair after pair.
+        block = _block_jaccard(owner, code, count, rows.num_rows) if len(left) > max(rows.num_rows**2 // 16, CELL**2) else None
         for a, b in slices((size[left] + size[right]).tolist(), CHUNK_CHARS):
-            side = np.concatenate([left[a:b], right[a:b]])
-            pair = np.repeat(np.tile(np.arange(b - a), 2), size[side])
-            place = np.arange(len(pair)) + np.repeat(start[side] - np.cumsum(size[side]) + size[side], size[side])
-            similar = np.flatnonzero(_jaccard(pair, code[place], count[place], b - a) >= min_similarity) + a
+            if block is None:
+                side = np.concatenate([left[a:b], right[a:b]])
+                pair = np.repeat(np.tile(np.arange(b - a), 2), size[side])
+                place = np.arange(len(pair)) + np.repeat(start[side] - np.cumsum(size[side]) + size[side], size[side])
+                likeness = _jaccard(pair, code[place], count[place], b - a)
+            else:
+                likeness = block[left[a:b], right[a:b]]
+            similar = np.flatnonzero(likeness >= min_similarity) + a
             for i, j in zip(left[similar].tolist(), right[similar].tolist(), strict=True):
                 i, j = top(i), top(j)
                 root[max(i, j)] = min(i, j)
@@ -243,18 +277,36 @@ def _connected(links: DataFrame) -> DataFrame:
             return labels.select(F.col("left").alias("content"), F.col("label").alias("class"))
 
 
-def _links_within_buckets(members: DataFrame, classes: DataFrame, texts: DataFrame, turn: int, min_similarity: float, min_likeness: float) -> DataFrame:
-    """Links between texts that share a bucket, but no class yet.
+def _in_cells(known: DataFrame) -> DataFrame:
+    """Deals the buckets that hold several classes into cells of about ``CELL`` texts."""
+    several = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    return known.join(several.select("bucket"), "bucket").withColumn("cell", F.pmod(F.xxhash64("content"), F.ceil(F.col("n") / CELL)))
+
+
+def _in_pairs_of_cells(known: DataFrame) -> DataFrame:
+    """Deals the large buckets that hold several classes so that every two texts of different classes share a cell.
 
-    Buckets are dealt into cells of about ``CELL`` texts, anew in each turn,
-    and all texts of a cell meet. One turn is enough for a bucket of one cell.
+    The texts of a bucket's largest class and the others are dealt into sides of
+    about ``SIDE`` texts. Every two sides make a cell, except two of the largest class.
     """
+    sizes = known.where(F.col("n") > CELL).groupBy("bucket", "class").agg(F.count("*").alias("size"))
+    top = F.max(F.struct("size", "class")).alias("top")
+    several = sizes.groupBy("bucket").agg(top, F.sum("size").alias("all"), F.count("*").alias("classes")).where("classes > 1")
+    sides = lambda n: F.ceil(n / SIDE).alias("sides")
+    split = several.select("bucket", F.col("top.class").alias("largest"), sides(F.col("top.size")).alias("a"), sides(F.col("all") - F.col("top.size")).alias("b"))
+    # Written first, so that the join can split a bucket that holds a large part of all texts.
+    met = known.join(stored(split, "open-buckets"), "bucket")
+    drawn = F.xxhash64("content")
+    side = F.when(F.col("class") == F.col("largest"), F.pmod(drawn, "a")).otherwise(F.col("a") + F.pmod(drawn, "b"))
+    others = "filter(sequence(0L, a + b - 1), x -> x != side and greatest(x, side) >= a)"
+    cells = F.expr(f"explode(transform({others}, x -> least(x, side) * (a + b) + greatest(x, side)))")
+    return met.withColumn("side", side).withColumn("cell", cells)
+
+
+def _links_within_buckets(members: DataFrame, classes: DataFrame, texts: DataFrame, deal: Callable, min_similarity: float, min_likeness: float) -> DataFrame:
+    """Links between texts that share a bucket, and a cell as dealt by ``deal``, but no class yet."""
     known = members.join(classes, "content", "left").select("bucket", "n", "content", "signature", F.coalesce("class", "content").alias("class"))
-    if turn > 1:
-        known = known.where(F.col("n") > CELL)
-    several = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    cell = F.pmod(F.xxhash64(F.lit(turn), "content"), F.ceil(F.col("n") / CELL)).alias("cell")
-    dealt = known.join(several.select("bucket"), "bucket").select("bucket", cell, "content", "signature", F.col("class.c1").alias("class"))
+    dealt = deal(known).select("bucket", "cell", "content", "signature", F.col("class.c1").alias("class"))
     in_order = lambda rows: rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
     # Signatures meet first, so that only texts with a likely partner are moved.
     likely = stored(in_order(dealt).mapInArrow(_rows_with_candidates(min_likeness), dealt.schema), "likely")
@@ -298,13 +350,11 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     best = F.min(F.struct((F.col("likeness") < min_similarity).alias("doubtful"), "centre")).alias("best")
     likely = members.where((F.col("content") != F.col("centre")) & (F.col("likeness") >= min_likeness)).groupBy("content").agg(best)
     pairs = stored(likely.select(F.col("content").alias("left"), F.col("best.centre").alias("right")), "pairs")
-    classes, turn = _connected(_links_to_centres(pairs, sources, min_similarity)), 0
-    while True:
-        turn += 1
-        links = _links_within_buckets(members, classes, sources, turn, min_similarity, min_likeness)
-        if links.isEmpty():
-            break
-        classes = _connected(links.union(classes))
+    classes = _connected(_links_to_centres(pairs, sources, min_similarity))
+    for deal in (_in_cells, _in_pairs_of_cells):
+        links = _links_within_buckets(members, classes, sources, deal, min_similarity, min_likeness)
+        if not links.isEmpty():
+            classes = _connected(links.union(classes))
 
     labelled = found.join(classes, "content", "left").select("doc_id", "key", F.coalesce("class", "content").alias("class"))
     labelled = stored(labelled, "labelled")
