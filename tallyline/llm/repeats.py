@@ -12,6 +12,10 @@ That leaves three cases. A run whose core is unique holds no repeated window.
 Copies of a whole run are counted by aggregation and compared once. What
 remains are runs with equal cores and different margins. Their texts meet in
 blocks, where a function given by the caller compares them.
+
+If a core has too many different runs for one block, they are cut into shorter
+runs, always at the same distances from the anchor. Equal windows stay in runs of
+equal cores, and the shorter a run, the more of its symbols belong to its core.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ from tallyline.llm.texts import CHUNK_CHARS, row_key, slices
 from tallyline.sinks.workdir import stored
 
 BLOCK_BYTES = 2_000_000
+# Symbols in different runs of one core, above which the runs are cut.
+CROWD = BLOCK_BYTES // 4
+RUN = "k1 long, k2 long, first int, n int, core long, full long"
 # Symbols looked at together; a longer text is cut into overlapping pieces.
 PIECE = 1 << 22
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -92,8 +99,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:])
 
 
-def runs(codes: np.ndarray, sizes: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """The runs of several texts in a row: text, first window, number of windows, hash of the core, hash of all symbols."""
+def runs(codes: np.ndarray, sizes: np.ndarray, windows: Windows, width: int) -> tuple[np.ndarray, ...]:
+    """The runs of several texts in a row: text, first window, number of windows, hash of the core, hash of all symbols.
+
+    They are cut at each multiple of ``width`` before the anchor; ``reach`` leaves them whole.
+    """
     ends = np.repeat(np.cumsum(sizes), sizes)
     at = np.flatnonzero(ends - np.arange(len(codes)) >= windows.length)
     if not len(at):
@@ -104,10 +114,12 @@ def runs(codes: np.ndarray, sizes: np.ndarray, windows: Windows) -> tuple[np.nda
         span *= 2
     low = np.uint64(2 * PIECE - 1)
     anchors = (_least(mixed(grams) & ~low | np.arange(len(grams), dtype=np.uint64), windows.reach)[at] & low).astype(np.int64)
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(anchors) != 0) | (np.diff(at) != 1)]))
+    cut = (anchors - at) // width
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(anchors) != 0) | (np.diff(at) != 1) | (np.diff(cut) != 0)]))
     count, first, anchor, hashed = np.diff(np.append(new, len(at))), at[new], anchors[new], RangeHash(codes)
     text = np.searchsorted(np.cumsum(sizes), first, "right")
-    core = hashed(anchor, anchor + windows.length - windows.reach + 1)
+    nearest = cut[new] * width
+    core = hashed(anchor - nearest, anchor + windows.length - np.minimum(nearest + width, windows.reach) + 1)
     return text, first - (np.cumsum(sizes) - sizes)[text], count, core, hashed(first, first + count - 1 + windows.length)
 
 
@@ -125,7 +137,20 @@ def text_symbols(texts: list[str | None], symbols: Callable) -> tuple[np.ndarray
     return codes[inside], np.bincount(owner[inside], minlength=len(texts))
 
 
-def _find_runs(windows: Windows) -> Callable:
+def _within(text: np.ndarray, first: np.ndarray, wanted: pa.Array) -> np.ndarray:
+    """Flags the windows ``first`` that lie in one of the runs (first, n) ``wanted`` of their text."""
+    owner = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy())
+    start, n = (wanted.flatten().field(f).to_numpy().astype(np.int64) for f in ("first", "n"))
+    start += owner << 32
+    order = np.argsort(start)
+    place = first + (text << 32)
+    before = order[np.maximum(np.searchsorted(start[order], place, "right") - 1, 0)]
+    return (start[before] <= place) & (place < start[before] + n[before])
+
+
+def _find_runs(windows: Windows, width: int) -> Callable:
+    """Runs of the texts, or only those within the runs that a fourth column lists."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2).to_pylist()
@@ -135,9 +160,13 @@ def _find_runs(windows: Windows) -> Callable:
                 step = len(codes) if len(codes) < PIECE else PIECE - windows.length
                 for offset in range(0, len(codes), max(step, 1)):
                     piece = codes[offset : offset + step + windows.length - 1]
-                    text, first, count, core, full = runs(piece, sizes if step == len(codes) else np.array([len(piece)]), windows)
+                    text, first, count, core, full = runs(piece, sizes if step == len(codes) else np.array([len(piece)]), windows, width)
+                    first = first + offset
+                    if batch.num_columns > 3:
+                        inside = _within(text, first, batch.column(3).slice(a, b - a))
+                        text, first, count, core, full = (x[inside] for x in (text, first, count, core, full))
                     keys = [batch.column(i).slice(a, b - a).take(pa.array(text)) for i in (0, 1)]
-                    made = [(first + offset).astype(np.int32), count.astype(np.int32), core.view(np.int64), full.view(np.int64)]
+                    made = [first.astype(np.int32), count.astype(np.int32), core.view(np.int64), full.view(np.int64)]
                     yield pa.RecordBatch.from_arrays(keys + [pa.array(m) for m in made], ["k1", "k2", "first", "n", "core", "full"])
 
     return find
@@ -202,17 +231,45 @@ def repeated_windows(docs: DataFrame, windows: Windows, repeated: Callable, text
     tells whether an equal one starts elsewhere in the list.
     """
     keyed = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
-    source = keyed.select("key.a", "key.b", "text")
-    found = stored(source.mapInArrow(_find_runs(windows), "k1 long, k2 long, first int, n int, core long, full long"), "runs")
-    # Written first, so that the join can split a core that a large part of all runs share.
-    shared_cores = stored(found.groupBy("core").count().where("count > 1").select("core"), "shared-cores")
-    shared = stored(found.join(shared_cores, "core"), "shared-runs")
-
+    source, width, everywhere = keyed.select("key.a", "key.b", "text"), windows.reach, None
+    while True:
+        found = stored(source.mapInArrow(_find_runs(windows, width), RUN), "runs")
+        spans, crowded = _repeats_in_runs(found, keyed, windows, repeated)
+        everywhere = everywhere.unionByName(spans) if everywhere else spans
+        if crowded.isEmpty():
+            return everywhere.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        source = keyed.join(crowded, "key").select("key.a", "key.b", "text", "runs")
+        width = max(width // 8, 1)
+
+
+def _kinds(shared: DataFrame) -> DataFrame:
+    """The different runs, with the number of copies and the place of one."""
     one = F.min(F.struct("k1", "k2", "first", "n")).alias("one")
-    kinds = shared.groupBy("core", "full").agg(F.count("*").alias("copies"), one)
-    several = kinds.groupBy("core").count().where("count > 1").select("core")
-    listed = F.collect_list(F.struct("one.first", "one.n", "core", "full")).alias("runs")
-    wanted = kinds.join(several, "core").groupBy(F.struct(F.col("one.k1").alias("a"), F.col("one.k2").alias("b")).alias("key")).agg(listed)
+    return shared.groupBy("core", "full").agg(F.count("*").alias("copies"), one)
+
+
+def _by_document(kinds: DataFrame, *columns: str) -> DataFrame:
+    key = F.struct(F.col("one.k1").alias("a"), F.col("one.k2").alias("b")).alias("key")
+    return kinds.groupBy(key).agg(F.collect_list(F.struct("one.first", "one.n", *columns)).alias("runs"))
+
+
+def _repeats_in_runs(found: DataFrame, keyed: DataFrame, windows: Windows, repeated: Callable) -> tuple[DataFrame, DataFrame]:
+    """Repeated windows in the runs ``found`` (key and spans), and by document the runs still to be cut and compared."""
+    # Written first, so that the join can split a core that a large part of all runs share.
+    shared_cores = stored(found.groupBy("core").count().where("count > 1"), "shared-cores")
+    frequent = (F.col("count") * (windows.length + windows.reach) > CROWD).alias("frequent")
+    shared = stored(found.join(shared_cores.select("core", frequent), "core"), "shared-runs")
+
+    # Copies are collapsed before any join by core, which would gather them in one task.
+    many = _kinds(shared.where("frequent"))
+    symbols = F.sum(F.col("one.n") + windows.length - 1)
+    crowds = many.groupBy("core").agg(F.count("*").alias("kinds"), symbols.alias("symbols"))
+    crowded = stored(crowds.where((F.col("kinds") > 1) & (F.col("symbols") > CROWD)).select("core"), "crowded-cores")
+    to_cut = stored(_by_document(many.join(crowded, "core")), "runs-to-cut")
+
+    kinds = _kinds(shared)
+    several = kinds.groupBy("core").count().where("count > 1").select("core").join(crowded, "core", "left_anti")
+    wanted = _by_document(kinds.join(several, "core"), "core", "full")
     pieces = keyed.join(wanted, "key").select("text", "runs").mapInArrow(_cut_texts(windows), "core long, full long, n int, piece binary")
     compared = (
         pieces.repartition("core")
@@ -225,7 +282,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, repeated: Callable, text
 
     moved = F.transform("spans", lambda s: F.struct((s["from"] + F.col("first")).alias("from"), (s["to"] + F.col("first")).alias("to")))
     key = F.struct(F.col("k1").alias("a"), F.col("k2").alias("b")).alias("key")
-    return shared.join(settled, ["core", "full"]).groupBy(key).agg(F.flatten(F.collect_list(moved)).alias("spans"))
+    return shared.join(settled, ["core", "full"]).select(key, moved.alias("spans")), to_cut
 
 
 def covered(spans: list[dict] | None, n: int, length: int) -> np.ndarray:
