@@ -10,11 +10,31 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import decontamination, language_id, line_dedup, lz_dedup, near_dedup, quality, suffix_dedup, token_counts, toxicity, transducer
+from tallyline.llm import (
+    bitplane_clusters,
+    decontamination,
+    language_id,
+    line_dedup,
+    lz_dedup,
+    manifest,
+    near_dedup,
+    quality,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+    transducer,
+    url_filters,
+)
 from tallyline.sources.tables import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
+URL_RULES = [
+    url_filters.Rule("net", "/", "block"),
+    url_filters.Rule("example.net", "/en/", "allow"),
+    url_filters.Rule("example.com", "/de/", "block"),
+    url_filters.Rule("org", "/fr/", "allow"),
+]
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +115,27 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How much of every document is left without its repeated passages of 35 words, and a digest of the rest."""
     found = lz_dedup.remove_repeated_sequences(_documents(spark, folder), 35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding of 64 components, with distances and the centroid's digest."""
+    return bitplane_clusters.describe_clusters(bitplane_clusters.cluster_vectors(table(spark, folder, "embeddings")))
+
+
+def manifest_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether a copy with some tampered lengths still fits it."""
+    record = lambda n_chars: manifest.record_digest("doc_id", "source", "lang", n_chars, "text")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    copied = F.when(tampered, F.col("n_chars").cast("long") + 1).otherwise(F.col("n_chars"))
+    leaves = _documents(spark, folder).select("doc_id", "lang", record(F.col("n_chars")).alias("leaf"), record(copied).alias("found"))
+    checked = manifest.check_leaves(manifest.build_manifest(leaves, "lang", "doc_id"), "found")
+    text = lambda digest: F.lower(F.hex(digest))
+    return checked.select(
+        "item.doc_id", text("item.leaf").alias("leaf"), text("subroot").alias("subroot"), text("root").alias("root"),
+        F.sha2(text("proof"), 256).alias("proof_sha256"), text("folded").alias("folded_root"), "verified",
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be used, by its address and its aliases."""
+    return url_filters.judge_urls(table(spark, folder, "pages"), URL_RULES)
