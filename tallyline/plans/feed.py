@@ -161,6 +161,12 @@ def stream_window_counts_watermarked_from_tables(spark: SparkSession, folder: st
     return jobs.final_window_counts(spark, f"{run}/result")
 
 
+def stream_feed_quality_by_partition_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-feed-quality")
+    jobs.feed_quality(_feed(spark, folder), f"{run}/result", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/result")
+
+
 def stream_word_count_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream-words")
     lines = sources.line_files(spark, folder, name="doc_lines")
@@ -168,7 +174,7 @@ def stream_word_count_from_tables(spark: SparkSession, folder: str) -> DataFrame
     return jobs.final_word_count(spark, f"{run}/changes")
 
 
-_FEED_RULES_SQL = """
+FEED_RULES_SQL = """
 WITH m AS (
   SELECT kafka_partition, kafka_offset, created_at, msg_value,
          msg_value IS NULL AS tombstone,
@@ -187,17 +193,17 @@ mv AS (SELECT * FROM mt WHERE NOT tombstone AND NOT blank AND quantity IS NOT NU
 mf AS (SELECT * FROM mv WHERE transaction_id IS NOT NULL AND price IS NOT NULL AND product IS NOT NULL)
 """
 
-STREAM_TRANSACTIONS_INGEST_SQL = _FEED_RULES_SQL + """
+STREAM_TRANSACTIONS_INGEST_SQL = FEED_RULES_SQL + """
 SELECT kafka_partition, kafka_offset, created_at, transaction_id, quantity, user_id, price, product FROM mf
 """
 
-STREAM_TRANSACTIONS_DEDUP_SQL = _FEED_RULES_SQL + """
+STREAM_TRANSACTIONS_DEDUP_SQL = FEED_RULES_SQL + """
 SELECT transaction_id, kafka_partition, kafka_offset, created_at, quantity, user_id, price, product FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_partition, kafka_offset) AS rn FROM mf)
 WHERE rn = 1
 """
 
-STREAM_WINDOW_COUNTS_SQL = _FEED_RULES_SQL + """
+STREAM_WINDOW_COUNTS_SQL = FEED_RULES_SQL + """
 SELECT time_bucket(INTERVAL 10 MINUTE, created_at) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, created_at) + INTERVAL 10 MINUTE AS window_end,
        quantity, count(*) AS message_count
@@ -212,17 +218,17 @@ _USER_RULES_SQL = """
 uv AS (SELECT DISTINCT user_id, country FROM u WHERE user_id IS NOT NULL AND country IS NOT NULL)
 """
 
-STREAM_COUNTRIES_BY_QUANTITY_SQL = _FEED_RULES_SQL + _USER_RULES_SQL + """
+STREAM_COUNTRIES_BY_QUANTITY_SQL = FEED_RULES_SQL + _USER_RULES_SQL + """
 SELECT mv.quantity, count(DISTINCT uv.country) AS country_count
 FROM mv LEFT JOIN uv USING (user_id) GROUP BY mv.quantity
 """
 
-STREAM_ORPHAN_TRANSACTIONS_SQL = _FEED_RULES_SQL + _USER_RULES_SQL + """
+STREAM_ORPHAN_TRANSACTIONS_SQL = FEED_RULES_SQL + _USER_RULES_SQL + """
 SELECT kafka_partition, kafka_offset, created_at, transaction_id, user_id
 FROM mv WHERE user_id NOT IN (SELECT user_id FROM uv)
 """
 
-FEED_QUALITY_BY_PARTITION_SQL = _FEED_RULES_SQL + """
+FEED_QUALITY_BY_PARTITION_SQL = FEED_RULES_SQL + """
 , flags AS (
   SELECT kafka_partition, tombstone, blank,
          NOT tombstone AND NOT blank AND (quantity IS NULL OR user_id IS NULL) AS is_invalid,
@@ -246,3 +252,9 @@ copies AS (
 SELECT kafka_partition, messages, tombstones, blank_values, invalid_values, valid_values, full_values, redelivered
 FROM totals JOIN copies USING (kafka_partition)
 """
+
+STREAM_FEED_QUALITY_BY_PARTITION_SQL = f"""
+SELECT kafka_partition, messages AS message_count, tombstones, blank_values, invalid_values, valid_values, full_values,
+       redelivered AS redeliveries
+FROM ({FEED_QUALITY_BY_PARTITION_SQL})
+"""

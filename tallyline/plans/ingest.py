@@ -7,11 +7,14 @@ rows keep every input row (repeats included) unless a job says otherwise.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.guards import fail_when
 from tallyline.plans.purchases import LINE_RULES_SQL, checked_purchases, checked_users, line_label
+from tallyline.sinks.workdir import stored
 from tallyline.sources.records import (
     TRANSACTION_FIELDS,
     USER_FIELDS,
@@ -91,6 +94,56 @@ def transactions_dedup(purchase_lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_listings(shopper_lines: DataFrame) -> DataFrame:
+    """One typed row per user id over valid lines, from the line with the greatest ``(src, line_no)``.
+
+    Languages are written in lower and countries in upper case; only ASCII letters change.
+    """
+    listed = shoppers(shopper_lines).where("valid")
+    last = F.max(F.struct("src", "line_no", "email", "language", "country")).alias("last")
+    return listed.groupBy("user_id").agg(last).select(
+        "user_id",
+        "last.email",
+        F.translate("last.language", ascii_uppercase, ascii_lowercase).alias("language"),
+        F.translate("last.country", ascii_lowercase, ascii_uppercase).alias("country"),
+    )
+
+
+def current_users(shopper_lines: DataFrame, language_codes: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The latest listing of every user, with the names of its language and country, null for unknown codes."""
+    names = lambda codes, code: codes.select(F.col("code").alias(code), F.col("name").alias(f"{code}_name"))
+    users = latest_listings(shopper_lines)
+    named = users.join(names(language_codes, "language"), "language", "left").join(names(country_codes, "country"), "country", "left")
+    return named.select("user_id", "email", "language", "language_name", "country", "country_name")
+
+
+def purchase_history(purchase_lines: DataFrame, feed: DataFrame, shopper_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All purchases from transaction files and the topic as one typed table, and what was set aside.
+
+    Each transaction id gives one row. A file line goes before a message; then
+    the smallest ``(src, line_no)`` or ``(kafka_partition, kafka_offset)``
+    decides. ``country`` is that of the buyer's latest listing, null for an
+    unknown buyer. Non-blank lines and messages that are not full are set aside
+    with their origin, position and a reason.
+    """
+    place = {"src": "string", "line_no": "long", "kafka_partition": "int", "kafka_offset": "long"}
+
+    def typed(lines: DataFrame, line: str, origin: str) -> DataFrame:
+        columns = [F.col(c) if c in lines.columns else F.lit(None).cast(t).alias(c) for c, t in place.items()]
+        rows = lines.select(F.lit(origin).alias("origin"), *columns, F.col(line).alias("line"))
+        return purchases(rows.where(F.col("line").isNotNull()))
+
+    both = typed(purchase_lines, "line", "file").unionByName(typed(feed, "msg_value", "topic"))
+    # By the alphabet, files stand before the topic.
+    first = F.min(F.struct("origin", *place, *TRANSACTION_FIELDS[1:])).alias("first")
+    kept = both.where("full").groupBy("transaction_id").agg(first).select("transaction_id", "first.*")
+    # Written first, so that the join can split a buyer with a large part of all purchases.
+    users = stored(latest_listings(shopper_lines).select("user_id", "country"), "current-countries")
+    history = kept.join(users, "user_id", "left").select(*TRANSACTION_FIELDS, "origin", "country")
+    rejected = both.where(~F.col("blank") & ~F.col("full")).select("origin", *place, "line", purchase_reason().alias("reason"))
+    return history, rejected.dropDuplicates(["origin", *place])
+
+
 def transaction_lines_by_source(purchase_lines: DataFrame) -> DataFrame:
     """Per transaction file: its stored rows, and how many are blank, invalid, valid and full.
 
@@ -181,6 +234,42 @@ WHERE NOT blank AND NOT (quantity IS NOT NULL AND user_id IS NOT NULL AND transa
 GROUP BY src, line_no
 """
 
+CURRENT_USERS_SQL = LINE_RULES_SQL + """
+, latest AS (SELECT * FROM uv QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY src DESC, line_no DESC) = 1),
+coded AS (
+  SELECT user_id, email,
+         translate(language, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS language,
+         translate(country, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS country
+  FROM latest)
+SELECT user_id, email, language, l.name AS language_name, country, c.name AS country_name
+FROM coded LEFT JOIN language_codes l ON l.code = language LEFT JOIN country_codes c ON c.code = country
+"""
+
+PURCHASE_HISTORY_SQL = LINE_RULES_SQL + """
+, message AS (
+  SELECT kafka_partition, kafka_offset, regexp_split_to_array(msg_value, '[ \\t\\n\\x0B\\f\\r]+') AS f FROM purchase_feed),
+message_typed AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS transaction_id,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS quantity,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS user_id,
+         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS price,
+         nullif(f[5], '') AS product
+  FROM message),
+everything AS (
+  SELECT transaction_id, quantity, user_id, price, product, 'file' AS origin, src, line_no, 0 AS part, 0 AS place FROM pf
+  UNION ALL
+  SELECT transaction_id, quantity, user_id, price, product, 'topic', '', 0, kafka_partition, kafka_offset FROM message_typed
+  WHERE transaction_id IS NOT NULL AND quantity IS NOT NULL AND user_id IS NOT NULL AND price IS NOT NULL AND product IS NOT NULL),
+kept AS (
+  SELECT * FROM everything
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY origin, src, line_no, part, place) = 1),
+latest AS (SELECT user_id, country FROM uv QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY src DESC, line_no DESC) = 1)
+SELECT transaction_id, quantity, user_id, price, product, origin,
+       translate(country, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS country
+FROM kept LEFT JOIN latest USING (user_id)
+"""
+
 TRANSACTIONS_DEDUP_SQL = LINE_RULES_SQL + """
 SELECT transaction_id, quantity, user_id, price, product, src, line_no FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY src, line_no) AS rn FROM pf)

@@ -209,6 +209,21 @@ def run_transactions_dedup(
     return write_transactions_dedup(read_lines(spark, transactions_path), table_path, mode)
 
 
+def write_current_users(
+    shopper_lines: DataFrame, language_codes: DataFrame, country_codes: DataFrame, table_path: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write one row per user for lookups; see :func:`ingest.current_users`."""
+    ingest.current_users(shopper_lines, language_codes, country_codes).write.mode(mode).parquet(table_path)
+    return shopper_lines.sparkSession.read.parquet(table_path)
+
+
+def write_purchase_history(
+    purchase_lines: DataFrame, feed: DataFrame, shopper_lines: DataFrame, table_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> tuple[DataFrame, DataFrame]:
+    """Write all purchases of files and topic to one table, and what isn't a full transaction to a quarantine table."""
+    return _write_split(*ingest.purchase_history(purchase_lines, feed, shopper_lines), table_path, quarantine_path, mode)
+
+
 def run_word_count(spark: SparkSession, documents_path: str, output_path: str, mode: str = "errorifexists") -> DataFrame:
     """Count tokens in text files and write one ``word: count`` line per token."""
     counts = words.word_count(read_plain_lines(spark, documents_path))
@@ -319,3 +334,14 @@ def transactions_quarantine_from_tables(spark: SparkSession, folder: str) -> Dat
 
 def transactions_dedup_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return write_transactions_dedup(table(spark, folder, "purchase_lines"), new_run_dir(spark, "transactions-dedup"))
+
+
+def current_users_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    tables = [table(spark, folder, name) for name in ("shopper_lines", "language_codes", "country_codes")]
+    return write_current_users(*tables, new_run_dir(spark, "current-users"))
+
+
+def purchase_history_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    tables = [table(spark, folder, name) for name in ("purchase_lines", "purchase_feed", "shopper_lines")]
+    out = new_run_dir(spark, "purchase-history")
+    return write_purchase_history(*tables, f"{out}/purchases", f"{out}/set-aside")[0]

@@ -84,6 +84,19 @@ def line_match_counts(doc_lines: DataFrame, needles: tuple[str, ...] = ("a", "b"
     )
 
 
+def line_match_counts_for(doc_lines: DataFrame, substrings: tuple[str, ...] = ("a", "b", "The", "of the", ".", "—", "%")) -> DataFrame:
+    """Lines containing each of ``substrings``, one row each (substring, line_count), in one pass over the input.
+
+    A substring is literal and listed once, however often it is given. One found
+    nowhere has 0, also on empty input, and every line contains an empty one.
+    """
+    wanted = sorted(set(substrings))
+    if not wanted:
+        return doc_lines.sparkSession.createDataFrame([], "substring string, line_count long")
+    count = lambda text: F.struct(F.lit(text).alias("substring"), F.count_if(F.col("line").contains(text)).alias("line_count"))
+    return doc_lines.agg(F.array(*map(count, wanted)).alias("counts")).select(F.inline("counts"))
+
+
 def line_match_counts_by_source(doc_lines: DataFrame, needles: tuple[str, ...] = ("a", "b")) -> DataFrame:
     """Per document: its line count and the lines containing each needle."""
     return doc_lines.groupBy("src").agg(
@@ -153,6 +166,10 @@ def line_match_counts_by_source_from_tables(spark: SparkSession, folder: str) ->
     return line_match_counts_by_source(_docs(spark, folder))
 
 
+def line_match_counts_for_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return line_match_counts_for(_docs(spark, folder))
+
+
 def approx_distinct_words_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_words(_docs(spark, folder))
 
@@ -195,6 +212,11 @@ SELECT count(*) FILTER (WHERE contains(line, 'a')) AS lines_with_a,
 FROM doc_lines
 """
 
+LINE_MATCH_COUNTS_FOR_SQL = """
+SELECT substring, (SELECT count(*) FROM doc_lines WHERE contains(line, substring)) AS line_count
+FROM (SELECT unnest(['a', 'b', 'The', 'of the', '.', '—', '%']) AS substring)
+"""
+
 LINE_MATCH_COUNTS_BY_SOURCE_SQL = """
 SELECT src, count(*) AS line_count,
        count(*) FILTER (WHERE contains(line, 'a')) AS lines_with_a,

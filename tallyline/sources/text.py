@@ -5,9 +5,10 @@ mark and keeps an empty line as a row. Invalid UTF-8 is replaced with U+FFFD.
 
 Line numbers are recovered without moving lines between tasks: each file split
 is read in order by one task, so a line's position within its split follows
-from a per-partition row id. Only one small row per split (its first row id and
-line count) is aggregated, and a running sum over the splits of each file gives
-the number of lines before it.
+from a per-partition row id. The lines are stored once with their split and row
+id. Only one small row per split (its first row id and line count) is
+aggregated, and a running sum over the splits of each file gives the number of
+lines before it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tallyline.sinks.workdir import stored
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, with its relative path and 1-based number."""
     refuse_hidden_files(spark, folder)
-    raw = (
+    lines = (
         spark.read.option("recursiveFileLookup", "true")
         .text(folder)
         .select(
@@ -34,10 +35,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.monotonically_increasing_id().alias("pos"),
         )
     )
+    # Written once: a second scan could split the files elsewhere, as Spark splits them by the number of cores.
+    raw = stored(lines, "text-lines")
     splits = raw.groupBy("path", "block").agg(F.min("pos").alias("first_pos"), F.count("*").alias("n"))
     per_file = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("n").over(per_file), F.lit(0)))
-    # Written first: Spark then sends this small table to the lines instead of shuffling the text.
+    # Written too: Spark then sends this small table to the lines instead of shuffling the text.
     splits = stored(splits.select("path", "block", "first_pos", "before"), "text-splits")
     src = _relative_path(F.col("path"), folder)
     return raw.join(splits, ["path", "block"]).select(
@@ -52,16 +55,19 @@ def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
 
     Success markers and checksum files, which Spark writes itself, are no data.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    depth = system.makeQualified(path).depth()
-    files = system.listFiles(path, True)
-    while files.hasNext():
-        found = files.next().getPath()
-        names = found.toUri().getPath().split("/")[depth + 1 :]
-        own = found.getName() == "_SUCCESS" or found.getName().endswith(".crc")
-        if not own and any(name.startswith(("_", ".")) for name in names):
-            raise ValueError(f"Spark would skip {found}; rename it or move it away")
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    system = new_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    own = lambda path: path.getName() == "_SUCCESS" or path.getName().endswith(".crc")
+    level = folder.rstrip("/")
+    # Only names that Spark skips come back from the file system, level by level.
+    while system.globStatus(new_path(f"{level}/*")):
+        for found in system.globStatus(new_path(f"{level}/[_.]*")):
+            files = system.listFiles(found.getPath(), True)
+            while files.hasNext():
+                path = files.next().getPath()
+                if not own(path):
+                    raise ValueError(f"Spark would skip {path}; rename it or move it away")
+        level += "/*"
 
 
 def _relative_path(uri, folder: str):

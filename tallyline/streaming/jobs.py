@@ -200,6 +200,37 @@ def final_window_counts(spark: SparkSession, changes_path: str) -> DataFrame:
     return changes.groupBy("window_start", "window_end", "quantity").agg(F.max_by("message_count", "batch_id").alias("message_count"))
 
 
+def feed_quality(feed: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep figures per topic partition up to date: messages, what their values are, and redeliveries.
+
+    A redelivery equals an earlier message of its partition in key, value and
+    creation time, however late it comes. The state holds 128 bits for each
+    distinct message, which tell whether it was seen, and the totals.
+    """
+    typed = messages(feed)
+    figures = {
+        "message_count": F.lit(True),
+        "tombstones": F.col("tombstone"),
+        "blank_values": F.col("blank"),
+        "invalid_values": ~F.col("tombstone") & ~F.col("blank") & ~F.col("valid"),
+        "valid_values": F.col("valid"),
+        "full_values": F.col("full"),
+    }
+    counted = typed.select("kafka_partition", *[f.cast("long").alias(n) for n, f in figures.items()], F.lit(1).cast("long").alias("redeliveries"))
+    # Hashing skips nulls, so their places are hashed too.
+    content = [F.isnull("msg_key"), "msg_key", F.isnull("msg_value"), "msg_value", "created_at"]
+    seen = feed.select("kafka_partition", F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b")).dropDuplicates()
+    # Every message counts as a redelivery until the first of its kind is taken off.
+    firsts = seen.select("kafka_partition", *[F.lit(0).cast("long").alias(n) for n in figures], F.lit(-1).cast("long").alias("redeliveries"))
+    names = [*figures, "redeliveries"]
+    totals = counted.union(firsts).groupBy("kafka_partition").agg(*[F.sum(n).alias(n) for n in names])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(result_path)
+
+    return _start(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+
+
 def word_count(lines: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep token counts up to date as document lines arrive.
 

@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 
 from helpers import assert_same
-from tallyline.plans import feed, ingest, jobs, purchases, words
+from tallyline.plans import documents, feed, ingest, jobs, purchases, sessions, words
 
-TABLES = ("purchase_lines", "shopper_lines", "doc_lines", "purchase_feed", "country_codes", "language_codes", "product_prices")
+TABLES = ("documents", "purchase_lines", "shopper_lines", "doc_lines", "purchase_feed", "country_codes", "language_codes", "product_prices")
 
 # name -> (runner over a table folder, DuckDB statement of its result)
 CASES = {
@@ -45,6 +45,13 @@ CASES = {
     "word_stats": (words.word_stats_from_tables, words.WORD_STATS_SQL),
     "line_match_counts": (jobs.line_match_counts_from_tables, words.LINE_MATCH_COUNTS_SQL),
     "line_match_counts_by_source": (words.line_match_counts_by_source_from_tables, words.LINE_MATCH_COUNTS_BY_SOURCE_SQL),
+    "line_match_counts_for": (words.line_match_counts_for_from_tables, words.LINE_MATCH_COUNTS_FOR_SQL),
+    "current_users": (jobs.current_users_from_tables, ingest.CURRENT_USERS_SQL),
+    "purchase_history": (jobs.purchase_history_from_tables, ingest.PURCHASE_HISTORY_SQL),
+    "buyer_sessions": (sessions.buyer_sessions_from_tables, sessions.BUYER_SESSIONS_SQL),
+    "documents_by_token_budget": (documents.documents_by_token_budget_from_tables, documents.DOCUMENTS_BY_TOKEN_BUDGET_SQL),
+    "document_keywords": (documents.document_keywords_from_tables, documents.DOCUMENT_KEYWORDS_SQL),
+    "stream_feed_quality_by_partition": (feed.stream_feed_quality_by_partition_from_tables, feed.STREAM_FEED_QUALITY_BY_PARTITION_SQL),
     "late_messages": (feed.late_messages_from_tables, feed.LATE_MESSAGES_SQL),
     "feed_quality_by_partition": (feed.feed_quality_by_partition_from_tables, feed.FEED_QUALITY_BY_PARTITION_SQL),
     "stream_transactions_ingest": (feed.stream_transactions_ingest_from_tables, feed.STREAM_TRANSACTIONS_INGEST_SQL),
@@ -102,6 +109,7 @@ def build_tables(folder: str) -> None:
         ("d2", 1, "“quoted” — dash, b"),
         ("d2", 2, "thin space no break"),
         ("d2", 3, "aa ab A"),
+        ("d3", 1, "ΟΔΟΣ οδός, ΟΔΟς 5% of the Time. The"),
     ]
     t0 = datetime.datetime(2026, 11, 1, tzinfo=datetime.timezone.utc)
     feed_rows = [
@@ -114,10 +122,21 @@ def build_tables(folder: str) -> None:
         ("purchases", 1, 1, t0 + datetime.timedelta(minutes=2), None, "bad value"),
         ("purchases", 1, 2, t0 + datetime.timedelta(days=1), None, "104\t3\t3"),
         ("purchases", 1, 3, t0 + datetime.timedelta(hours=2), None, "105\t3\t3\t100\tshirt"),
+        ("purchases", 1, 4, t0 + datetime.timedelta(hours=2, minutes=30), None, "106\t1\t3\t100\tshirt"),
+        ("purchases", 1, 5, t0 + datetime.timedelta(hours=2, minutes=59, seconds=59), None, "107\t1\t3\t100\tshirt"),
+        ("purchases", 1, 6, t0 + datetime.timedelta(hours=3, minutes=1), "a", "107\t1\t3\t100\tshirt"),
+        ("purchases", 1, 7, t0 + datetime.timedelta(hours=3, minutes=1), "107\t1\t3\t100\tshirt", None),
+        ("purchases", 1, 8, t0, None, "10\t3\t8\t100\tshirt"),
     ]
     feed_df = pd.DataFrame(
         feed_rows, columns=["topic", "kafka_partition", "kafka_offset", "created_at", "msg_key", "msg_value"]
     ).astype({"kafka_partition": "int32", "kafka_offset": "int64"})
+    languages = pd.DataFrame([("en", "Enish"), ("fr", "Frish")], columns=["code", "name"])
+    countries = pd.DataFrame([("US", "Usland"), ("NA", "Naland"), ("BE", "Beland")], columns=["code", "name"])
+    texts = [(3, "a b\tc\nd", "en"), (1, "x " * 60_000, "en"), (2, "y " * 40_000, "en"), (4, None, None), (5, "", "fr"), (6, "z " * 100_001, "fr"), (7, "w", "fr")]
+    pd.DataFrame(texts, columns=["doc_id", "text", "lang"]).to_parquet(os.path.join(folder, "documents.parquet"), index=False)
+    languages.to_parquet(os.path.join(folder, "language_codes.parquet"), index=False)
+    countries.to_parquet(os.path.join(folder, "country_codes.parquet"), index=False)
     _lines(purchase).to_parquet(os.path.join(folder, "purchase_lines.parquet"), index=False)
     _lines(shopper).to_parquet(os.path.join(folder, "shopper_lines.parquet"), index=False)
     _lines(docs).to_parquet(os.path.join(folder, "doc_lines.parquet"), index=False)

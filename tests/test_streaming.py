@@ -53,6 +53,14 @@ def test_dedup_and_ingest_resume(spark, scratch, feed_table, data_dir):
     assert jobs.final_batches(spark, tin).count() + jobs.final_batches(spark, quar).count() == int((~skipped).sum())
 
 
+def test_feed_quality_resumes(spark, scratch, feed_table):
+    out, ck = os.path.join(scratch, "quality"), os.path.join(scratch, "ck")
+    start = lambda landing: jobs.feed_quality(sources.feed_files(spark, landing, max_files_per_trigger=1), out, ck)
+    # Copies of a message then arrive in different batches, and on either side of the stop.
+    _two_runs(spark, scratch, feed_table, ["kafka_offset", "kafka_partition"], start)
+    assert_same(spark.read.parquet(out), feed.STREAM_FEED_QUALITY_BY_PARTITION_SQL, {"purchase_feed": feed_table})
+
+
 def test_countries_orphans_and_windows_resume(spark, scratch, feed_table, data_dir):
     users = spark.read.parquet(os.path.join(data_dir, "sf0.001", "shopper_lines.parquet"))
     paths = {k: os.path.join(scratch, k) for k in ("c", "cck", "o", "ock", "w", "wck")}

@@ -67,3 +67,30 @@ def test_files_that_spark_would_skip_are_refused(spark, scratch):
     open(os.path.join(scratch, "_x.txt"), "w").close()
     with pytest.raises(ValueError, match="_x.txt"):
         read_lines(spark, scratch)
+
+
+def test_no_line_is_lost_when_the_number_of_cores_changes(spark, scratch):
+    """Spark splits files by the number of cores, which may change between two scans of a folder."""
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(200_000)]
+    _write(scratch, "big.txt", ("\n".join(lines) + "\n").encode())
+    _write(scratch, "small.txt", b"one\ntwo\n")
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(setting, "2")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+    try:
+        found = read_lines(spark, scratch)
+        spark.conf.set(setting, "8")
+        got = {(r.src, r.line_no): r.line for r in found.collect()}
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == {("big.txt", i + 1): s for i, s in enumerate(lines)} | {("small.txt", 1): "one", ("small.txt", 2): "two"}
+
+
+def test_hidden_folders_are_refused_unless_empty_of_data(spark, scratch):
+    _write(scratch, "a/b/c.txt", b"one\n")
+    _write(scratch, "a/_done/_SUCCESS", b"")
+    assert read_lines(spark, scratch).count() == 1
+    _write(scratch, "a/.old/d.txt", b"two\n")
+    with pytest.raises(ValueError, match="d.txt"):
+        read_lines(spark, scratch)
