@@ -79,9 +79,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from three quarters of the labelled ones."""
     docs, labels = _documents(spark, folder), table(spark, folder, "labels")
-    known = labels.where(_remainder(4) != 2).where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
-    scored = toxicity.score_toxicity(docs.withColumn("fold", _remainder(4)), model, keep=("doc_id", "fold"))
+    scored = toxicity.score_toxicity(docs.withColumn("fold", _remainder(4)), labels.where(_remainder(4) != 2), keep=("doc_id", "fold"))
     return scored.select("doc_id", (F.col("fold") == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
