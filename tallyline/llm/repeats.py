@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.texts import CHUNK_CHARS, row_key, slices
-from tallyline.sinks.workdir import stored
+from tallyline.sinks.workdir import discard, stored
 
 BLOCK_BYTES = 2_000_000
 # Symbols in different runs of one core, above which the runs are cut.
@@ -231,14 +231,18 @@ def repeated_windows(docs: DataFrame, windows: Windows, repeated: Callable, text
     tells whether an equal one starts elsewhere in the list.
     """
     keyed = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
-    source, width, everywhere = keyed.select("key.a", "key.b", "text"), windows.reach, None
+    source, width, everywhere, own = keyed.select("key.a", "key.b", "text"), windows.reach, None, []
     while True:
         found = stored(source.mapInArrow(_find_runs(windows, width), RUN), "runs")
         spans, crowded = _repeats_in_runs(found, keyed, windows, repeated)
         everywhere = everywhere.unionByName(spans) if everywhere else spans
         if crowded.isEmpty():
+            discard(*own, crowded)
             return everywhere.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-        source = keyed.join(crowded, "key").select("key.a", "key.b", "text", "runs")
+        # Only texts with crowded runs are moved from here on.
+        rest = stored(keyed.join(crowded, "key").select("key", "text", "runs"), "crowded-texts")
+        discard(*own, crowded)
+        keyed, source, own = rest.select("key", "text"), rest.select("key.a", "key.b", "text", "runs"), [rest]
         width = max(width // 8, 1)
 
 
@@ -254,11 +258,15 @@ def _by_document(kinds: DataFrame, *columns: str) -> DataFrame:
 
 
 def _repeats_in_runs(found: DataFrame, keyed: DataFrame, windows: Windows, repeated: Callable) -> tuple[DataFrame, DataFrame]:
-    """Repeated windows in the runs ``found`` (key and spans), and by document the runs still to be cut and compared."""
+    """Repeated windows in the runs ``found`` (key and spans), and by document the runs still to be cut and compared.
+
+    Both are stored, and the tables on the way to them are deleted, ``found`` too.
+    """
     # Written first, so that the join can split a core that a large part of all runs share.
     shared_cores = stored(found.groupBy("core").count().where("count > 1"), "shared-cores")
     frequent = (F.col("count") * (windows.length + windows.reach) > CROWD).alias("frequent")
     shared = stored(found.join(shared_cores.select("core", frequent), "core"), "shared-runs")
+    discard(found, shared_cores)
 
     # Copies are collapsed before any join by core, which would gather them in one task.
     many = _kinds(shared.where("frequent"))
@@ -282,7 +290,9 @@ def _repeats_in_runs(found: DataFrame, keyed: DataFrame, windows: Windows, repea
 
     moved = F.transform("spans", lambda s: F.struct((s["from"] + F.col("first")).alias("from"), (s["to"] + F.col("first")).alias("to")))
     key = F.struct(F.col("k1").alias("a"), F.col("k2").alias("b")).alias("key")
-    return shared.join(settled, ["core", "full"]).select(key, moved.alias("spans")), to_cut
+    spans = stored(shared.join(settled, ["core", "full"]).select(key, moved.alias("spans")), "repeated-spans")
+    discard(shared, settled, crowded)
+    return spans, to_cut
 
 
 def covered(spans: list[dict] | None, n: int, length: int) -> np.ndarray:
