@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tallyline.llm.texts import CHUNK_CHARS, row_key, slices
+from tallyline.llm.texts import CHUNK_CHARS, map_texts, row_key, slices
 from tallyline.sinks.workdir import stored
 
 WORDS = re.compile(r"\w+")
@@ -45,28 +46,36 @@ def _pairs(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:])) or {(w, "") for w in words}
 
 
+class Benchmark(NamedTuple):
+    """Figures of all items with words: their number, their words in sum and at most, and how many items hold each word."""
+
+    n: int
+    words: int
+    longest: int
+    holders: dict[str, int]
+
+
 class BenchmarkIndex:
-    """BM25 postings of items, scaled so that an item's own text scores 1."""
+    """BM25 postings of ``items``, some or all of those in ``whole``, scaled so that an item's own text scores 1."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str]], whole: Benchmark):
         items = [(i, t, _words(t)) for i, t in items]
         self.items = [(i, t, w) for i, t, w in items if w]
         counts = [Counter(w) for _, _, w in self.items]
-        holders = Counter(t for c in counts for t in c)
-        n, mean = len(counts), sum(len(w) for _, _, w in self.items) / max(len(counts), 1)
+        holders, n, mean = whole.holders, whole.n, whole.words / max(whole.n, 1)
         # A passage overlaps the next by half, so an item always lies in one of them whole.
-        self.stride = max([64, *(len(w) for _, _, w in self.items)])
-        self.terms = {t: k for k, t in enumerate(holders)}
-        per_block = max(4, -(-n // BLOCKS))
+        self.stride = max(64, whole.longest)
+        self.terms = {t: k for k, t in enumerate(dict.fromkeys(t for c in counts for t in c))}
+        per_block = max(4, -(-len(counts) // BLOCKS))
         self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
         # The last row stands for all words that no item has.
-        self.most = np.zeros((len(holders) + 1, -(-n // per_block)))
+        self.most = np.zeros((len(self.terms) + 1, -(-len(counts) // per_block)))
         for at, count in enumerate(counts):
             weight = {
                 t: math.log(1 + (n - holders[t] + 0.5) / (holders[t] + 0.5)) * f * (K1 + 1) / (f + K1 * (1 - B + B * len(self.items[at][2]) / mean))
                 for t, f in count.items()
             }
-            own, block = sum(weight.values()), at // per_block
+            own, block = math.fsum(weight.values()), at // per_block
             for t, w in weight.items():
                 term = self.terms[t]
                 self.postings[term, block].append((at, w / own))
@@ -105,7 +114,7 @@ class BenchmarkIndex:
                 return
             pivot = heads[k][0]
             if heads[0][0] == pivot:
-                score = sum(w for at, w, _, _ in heads if at == pivot)
+                score = math.fsum(w for at, w, _, _ in heads if at == pivot)
                 if score >= threshold:
                     yield pivot, score
                 pivot += 1
@@ -139,6 +148,16 @@ class BenchmarkIndex:
         return found
 
 
+def _describe_items() -> Callable:
+    """The distinct words of each item, and how many words it has in all."""
+
+    def work(texts: list[str]) -> list:
+        words = [_words(t) for t in texts]
+        return [[sorted(set(w)) for w in words], [len(w) for w in words]]
+
+    return work
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.7, keep: tuple[str, ...] = ("doc_id",), item_id: str = "item_id"
 ) -> DataFrame:
@@ -148,17 +167,26 @@ def find_leaks(
     text would score; ``threshold`` is the least that is retrieved. ``overlap``
     is the share of neighbouring word pairs that must be found of the question
     and of the answer. Null and empty texts match nothing on either side, and
-    repeated rows give repeated results. The driver holds ``INDEX_CHARS`` of
-    the benchmark at a time and makes a pass over the documents for each part.
+    repeated rows give repeated results. The driver holds about ``INDEX_CHARS``
+    of the benchmark at a time and makes a pass over the documents for each
+    part. Scores don't depend on the parts.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), "text").where(F.col("text").isNotNull())
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = size // INDEX_CHARS + 1
-    part = F.pmod(F.xxhash64("text"), F.lit(parts))
-    return reduce(
-        DataFrame.unionAll,
-        [_search_all(docs, items.where(part == k).collect(), items.schema["item_id"], threshold, overlap, keep) for k in range(parts)],
-    )
+    described = items.select(F.col("item_id"), "text", F.pmod(F.xxhash64("text"), F.lit(parts)).alias("part"))
+    worded = stored(map_texts(described, _describe_items, "words array<string>, n int", keep=("part",)).where("n > 0"), "benchmark-words")
+    n, words, longest = worded.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+    listed = worded.select("part", F.explode("words").alias("word"))
+    holders = stored(listed.groupBy("word").agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts")), "benchmark-holders")
+
+    def search(k: int) -> DataFrame:
+        known = {r["word"]: r["holders"] for r in holders.where(F.array_contains("parts", k)).select("word", "holders").collect()}
+        own = described.where(F.col("part") == k).select("item_id", "text").collect()
+        return _search_all(docs, own, Benchmark(n, words, longest, known), items.schema["item_id"], threshold, overlap, keep)
+
+    # Written part by part, so that the driver can forget each part before the next.
+    return search(0) if parts == 1 else reduce(DataFrame.unionAll, [stored(search(k), "leaks") for k in range(parts)])
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -168,12 +196,12 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return keyed.select("row", "key").join(leaked, "key", "left_anti").select("row.*")
 
 
-def _search_all(docs: DataFrame, rows: list, item_id: StructField, threshold: float, overlap: float, keep: tuple[str, ...]) -> DataFrame:
+def _search_all(docs: DataFrame, rows: list, whole: Benchmark, item_id: StructField, threshold: float, overlap: float, keep: tuple[str, ...]) -> DataFrame:
     items = sorted(((r["item_id"], r["text"]) for r in rows), key=lambda x: (x[0] is None, x[0] if x[0] is not None else 0, x[1]))
     n, id_type = len(keep), to_arrow_type(item_id.dataType)
 
     def prepare() -> Callable:
-        index = BenchmarkIndex(items)
+        index = BenchmarkIndex(items, whole)
 
         def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             texts = batch.column(n).to_pylist()

@@ -19,6 +19,8 @@ from tallyline.sinks.workdir import stored
 
 # Log2 of a sketch's registers: a standard error of about 1.6 %.
 SKETCH_BITS = 12
+# A character that is no blank of any kind.
+NOT_BLANK = r"[^\s\p{Z}]"
 
 
 def _lines(text: str) -> Column:
@@ -37,7 +39,7 @@ def boilerplate_lines(docs: DataFrame, site: str, min_sites: int, band: float =
     site count as one site of their own.
     """
     lines = docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.explode(_lines(text)).alias("line"))
-    seen = lines.where(F.trim("line") != "").select("site", *_hash("line"))
+    seen = lines.where(F.col("line").rlike(NOT_BLANK)).select("site", *_hash("line"))
     spread = seen.groupBy("h1", "h2").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
     likely = stored(spread.where(F.col("sites") >= min_sites * (1 - band)), "line-spread")
     near = likely.where(F.col("sites") <= min_sites * (1 + band)).select("h1", "h2")
@@ -66,7 +68,8 @@ def dedup_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, doc_
     boilerplate = stored(boilerplate_lines(docs, site, min_sites, text=text), "boilerplate")
     lines = keyed.select("key", "id", F.posexplode(_lines("text")).alias("at", "line")).select("key", "id", "at", *_hash("line"))
     hits = stored(lines.join(boilerplate, ["h1", "h2"]), "boilerplate-hits")
-    first = hits.groupBy("h1", "h2").agg(F.min(F.struct("id", "key", "at")).alias("first"))
+    # Written first, so that the join can split a line with a large part of all hits.
+    first = stored(hits.groupBy("h1", "h2").agg(F.min(F.struct("id", "key", "at")).alias("first")), "first-lines")
     extra = hits.join(first, ["h1", "h2"]).where((F.col("key") != F.col("first.key")) | (F.col("at") != F.col("first.at")))
     drop = extra.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("drop"))
     found = keyed.join(stored(drop, "extra-lines"), "key", "left")

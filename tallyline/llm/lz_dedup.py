@@ -2,9 +2,10 @@
 
 Texts that may share a sequence meet in blocks (see ``repeats``), and each block
 is indexed as a reference. A text is then parsed greedily into factors, each the
-longest sequence that also starts elsewhere in the reference. A long enough
-factor is a duplicate. A duplicate can also straddle the border of two factors,
-so the windows across each border are looked up too.
+longest sequence up to its end that also ends elsewhere in the reference. A
+factor as long as a window makes that window a duplicate. A shorter one can't be
+made longer, so no window that holds it and the word before it is a duplicate,
+and the parse goes on at the first window that crosses the factor's border.
 """
 
 from __future__ import annotations
@@ -19,47 +20,57 @@ from tallyline.llm.repeats import Windows, covered, repeated_windows, word_symbo
 from tallyline.llm.texts import row_key
 
 
-def longest_factors(codes: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """For each of ``places``, how many symbols, ``length`` at most, also follow another of the places.
+class Reference:
+    """An index of ``codes`` that finds factors of up to ``length`` symbols.
 
-    The reference index ranks the places by their next 1, 2, 4 ... symbols.
-    Its last ranking sorts them as a suffix array does, so the best match of a
-    place is one of its two neighbours.
+    It ranks all places by the 1, 2, 4 ... symbols that end there, and sorts
+    them by the last ``length``, so the best match of a place is one of its two
+    neighbours.
     """
-    codes = np.concatenate([codes, np.zeros(length, codes.dtype)])
-    ranks = [np.unique(codes, return_inverse=True)[1]]
-    span = 1
-    while span * 2 <= length:
-        last = ranks[-1]
-        joint = last[:-span].astype(np.int64) * (last.max() + 1) + last[span:]
-        ranks.append(np.unique(joint, return_inverse=True)[1])
-        span *= 2
-    top = ranks[-1]
-    order = places[np.lexsort((top[places + length - span], top[places]))]
-    one, other = order[:-1], order[1:]
-    common = np.zeros(len(one), np.int64)
-    for k in reversed(range(len(ranks))):
-        for _ in range(2 if k == len(ranks) - 1 else 1):
-            fits = common + (1 << k) <= length
-            at = np.where(fits, common, 0)
-            common += np.where(fits & (ranks[k][one + at] == ranks[k][other + at]), 1 << k, 0)
-    best = np.maximum(np.append(common, 0), np.insert(common, 0, 0))
-    found = np.empty(len(codes), np.int64)
-    found[order] = best
-    return found[places]
-
-
-def parse(factors: list[int], length: int) -> np.ndarray:
-    """Flags the windows that a greedy parse finds to be duplicates: in long factors, and across factor borders."""
-    flags = np.zeros(len(factors), bool)
-    at = 0
-    while at < len(factors):
-        size = factors[at]
-        flags[at] = size >= length
-        border = at + max(size if size < length else 1, 1)
-        for start in range(at + 1, min(border, len(factors))):
-            flags[start] = factors[start] >= length
-        at = border
+
+    def __init__(self, codes: np.ndarray, length: int):
+        self.length = length
+        # A symbol of its own before the first, so that looking back never leaves the reference.
+        ranks = np.unique(np.concatenate([np.full(length, codes.max(initial=0) + 1, codes.dtype), codes]), return_inverse=True)[1]
+        self.ranks, span = [ranks], 1
+        while span * 2 <= length:
+            joint = ranks[span:].astype(np.int64) * (ranks.max() + 1) + ranks[:-span]
+            ranks = np.concatenate([np.full(span, -1), np.unique(joint, return_inverse=True)[1]])
+            self.ranks.append(ranks)
+            span *= 2
+        places = np.arange(length, length + len(codes))
+        self.order = places[np.lexsort((ranks[places - length + span], ranks[places]))]
+        self.position = np.empty(length + len(codes), np.int64)
+        self.position[self.order] = np.arange(len(codes))
+
+    def _common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many symbols that end at ``one`` also end at ``other``, ``length`` at most."""
+        common = np.zeros(len(one), np.int64)
+        for k in reversed(range(len(self.ranks))):
+            fits = common + (1 << k) <= self.length
+            back = np.where(fits, common, 0)
+            common += np.where(fits & (self.ranks[k][one - back] == self.ranks[k][other - back]), 1 << k, 0)
+        return common
+
+    def factors(self, ends: np.ndarray) -> np.ndarray:
+        """The lengths of the longest factors that end at ``ends``."""
+        places = ends + self.length
+        at = self.position[places]
+        before, after = self.order[np.maximum(at - 1, 0)], self.order[np.minimum(at + 1, len(self.order) - 1)]
+        longest = lambda other: np.where(other == places, 0, self._common(places, other))
+        return np.maximum(longest(before), longest(after))
+
+
+def duplicate_windows(reference: Reference, starts: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Parses texts with ``counts`` windows from ``starts`` on, all at a time, and flags their duplicate windows."""
+    flags = [np.zeros(n, bool) for n in counts]
+    at, active = np.zeros(len(counts), np.int64), np.flatnonzero(counts > 0)
+    while len(active):
+        size = reference.factors(starts[active] + at[active] + reference.length - 1)
+        for i in active[size >= reference.length].tolist():
+            flags[i][at[i]] = True
+        at[active] += np.maximum(reference.length - size, 1)
+        active = active[at[active] < counts[active]]
     return flags
 
 
@@ -68,11 +79,13 @@ def repeated_sequences(length: int) -> Callable:
 
     def repeated(texts: list[bytes], counts: list[int]) -> list[np.ndarray]:
         codes = word_symbols(np.frombuffer(b"\n".join(texts), np.uint8))[0]
+        codes = np.unique(codes, return_inverse=True)[1]
         counts = np.array(counts)
-        starts = np.cumsum(counts + length - 1) - counts - length + 1
-        places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        factors = longest_factors(codes, places, length)
-        return [parse(f.tolist(), length) for f in np.split(factors, np.cumsum(counts)[:-1])]
+        # A symbol of its own between two texts keeps factors within them.
+        ends = np.cumsum(counts + length - 1)
+        borders = codes.max(initial=0) + 1 + np.arange(len(ends))
+        starts = ends - counts - length + 1 + np.arange(len(ends))
+        return duplicate_windows(Reference(np.insert(codes, ends, borders), length), starts, counts)
 
     return repeated
 

@@ -360,7 +360,9 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     labelled = stored(labelled, "labelled")
     # Null ids come last here, so that a class has a number if any member does.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")).alias("head")
-    return labelled.join(labelled.groupBy("class").agg(first), "class").select(
+    # Written first, so that the join can split a class with a large part of all documents.
+    heads = stored(labelled.groupBy("class").agg(first), "class-heads")
+    return labelled.join(heads, "class").select(
         "key", "doc_id", F.col("head.doc_id").alias("class_id"), (F.col("key") == F.col("head.key")).alias("first")
     )
 

@@ -24,7 +24,6 @@ SPACES = " \t\n\v\f\r"
 WINDOW = 5
 FEATURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_letters long, n_upper long, n_lower long, n_marks long, n_distinct long"
 GOOD, ABSTAIN, BAD = 1, 0, -1
-FALSE_ALARMS = 0.001
 
 
 def repeated_window_words(codes: np.ndarray, owners: np.ndarray, n_texts: int, window: int = WINDOW) -> np.ndarray:

@@ -17,12 +17,13 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyline.llm.texts import map_texts
 
@@ -216,12 +217,13 @@ def encode_texts(docs: DataFrame, model: bytes, keep: tuple[str, ...] = ("doc_id
 
 def decode_ids(coded: DataFrame, model: bytes, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` and text, from a column of token ids. Null ids give a null text."""
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StringType
+    source = coded.select(*keep, "ids")
+    made = StructType([source.schema[c] for c in keep]).add("text", "string")
 
-    @F.pandas_udf(StringType())
-    def text(column: "pandas.Series") -> "pandas.Series":
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = PieceTransducer.load(model).decoder()
-        return column.map(lambda ids: None if ids is None else decode(np.asarray(ids, np.int64)))
+        for batch in batches:
+            texts = [None if ids is None else decode(np.array(ids, np.int64)) for ids in batch.column(len(keep)).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(texts, pa.string())], made.names)
 
-    return coded.select(*keep, text("ids").alias("text"))
+    return source.mapInArrow(run, made)
