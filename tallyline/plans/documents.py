@@ -53,6 +53,34 @@ def document_keywords(doc_lines: DataFrame, k: int = 10) -> DataFrame:
     return scored.select("src", rank.alias("rank"), "word", "occurrences", "score").where(F.col("rank") <= k)
 
 
+def document_phrases(doc_lines: DataFrame, min_count: int = 5, min_association: float = 10.83) -> DataFrame:
+    """Neighbouring words that stand together far more often than chance would have it.
+
+    Gives first_word, second_word, occurrences and association, the
+    log-likelihood ratio of the pair's fourfold table. Words are runs of
+    letters; whatever stands between two of them in a line doesn't matter.
+    """
+    runs = F.regexp_extract_all("line", F.lit(r"(\p{L}+)"), F.lit(1))
+    words = doc_lines.select(F.transform(runs, lambda w: F.translate(F.lower(w), "ς", "σ")).alias("words")).where(F.size("words") > 1)
+    side = lambda start: F.slice("words", F.lit(start), F.size("words") - 1)
+    found = words.select(F.inline(F.arrays_zip(side(1).alias("first_word"), side(2).alias("second_word"))))
+    pairs = stored(found.groupBy("first_word", "second_word").agg(F.count("*").alias("occurrences")), "word-pairs")
+    # Written first, so that the joins can split a word that most pairs share.
+    total = lambda word, name: stored(pairs.groupBy(word).agg(F.sum("occurrences").alias(name)), name)
+    every = pairs.agg(F.coalesce(F.sum("occurrences"), F.lit(0))).first()[0]
+    n, row, column, all_pairs = F.col("occurrences"), F.col("first_total"), F.col("second_total"), F.lit(float(every))
+    cells = [(n, row, column), (row - n, row, all_pairs - column), (column - n, all_pairs - row, column), (all_pairs - row - column + n, all_pairs - row, all_pairs - column)]
+    part = lambda count, across, down: F.when(count > 0, count * F.log(count * all_pairs / (across.cast("double") * down))).otherwise(0.0)
+    association = 2 * sum((part(*cell) for cell in cells), F.lit(0.0))
+    frequent = pairs.where(n >= min_count).join(total("first_word", "first_total"), "first_word").join(total("second_word", "second_total"), "second_word")
+    unexpected = frequent.where(n * all_pairs > row.cast("double") * column)
+    return unexpected.select("first_word", "second_word", "occurrences", association.alias("association")).where(F.col("association") >= min_association)
+
+
+def document_phrases_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return document_phrases(table(spark, folder, "doc_lines"))
+
+
 def documents_by_token_budget_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return write_token_budget(table(spark, folder, "documents"), new_run_dir(spark, "picked-documents"))
 
@@ -84,3 +112,22 @@ scored AS (
 ranked AS (SELECT src, CAST(row_number() OVER (PARTITION BY src ORDER BY score DESC, word) AS INTEGER) AS rank, word, occurrences, score FROM scored)
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+DOCUMENT_PHRASES_SQL = r"""
+WITH words AS (
+  SELECT list_transform(regexp_extract_all(line, '\p{L}+'), lambda w: replace(lower(w), 'ς', 'σ')) AS w FROM doc_lines),
+found AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM words WHERE len(w) > 1),
+pairs AS (SELECT first_word, second_word, count(*) AS occurrences FROM found GROUP BY 1, 2),
+totals AS (
+  SELECT *, CAST(occurrences AS DOUBLE) AS a, sum(occurrences) OVER (PARTITION BY first_word)::DOUBLE AS r,
+         sum(occurrences) OVER (PARTITION BY second_word)::DOUBLE AS c, sum(occurrences) OVER ()::DOUBLE AS n
+  FROM pairs),
+scored AS (
+  SELECT first_word, second_word, occurrences,
+         2 * (a * ln(a * n / (r * c))
+              + CASE WHEN r > a THEN (r - a) * ln((r - a) * n / (r * (n - c))) ELSE 0 END
+              + CASE WHEN c > a THEN (c - a) * ln((c - a) * n / ((n - r) * c)) ELSE 0 END
+              + CASE WHEN n - r - c + a > 0 THEN (n - r - c + a) * ln((n - r - c + a) * n / ((n - r) * (n - c))) ELSE 0 END) AS association
+  FROM totals WHERE occurrences >= 5 AND a * n > r * c)
+SELECT * FROM scored WHERE association >= 10.83
+"""

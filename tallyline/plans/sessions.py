@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.plans.feed import FEED_RULES_SQL
+from tallyline.sinks.workdir import stored
 from tallyline.sources.tables import table
 from tallyline.streaming.jobs import messages
 
@@ -47,6 +48,32 @@ def buyer_sessions(feed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return numbered.groupBy("user_id", "session").agg(*[f.alias(n) for f, n in zip(joined, names, strict=True)]).drop("session")
 
 
+def buyer_retention(feed: DataFrame) -> DataFrame:
+    """For each day of first purchase, how many of its buyers buy again on each later day.
+
+    Gives first_day, days_later, buyer_count and share, up to the last day on
+    which anyone bought, with 0 where nobody came back. Days are those of UTC.
+    """
+    day = F.floor(F.unix_seconds("created_at") / 86_400).cast("int")
+    # A buyer has at most one row a day from here on, however much they buy.
+    days = messages(feed).where("valid").select("user_id", day.alias("day")).distinct()
+    seen = days.groupBy("user_id").agg(F.min("day").alias("first"), F.collect_list("day").alias("days"))
+    counts = seen.select("first", F.explode("days").alias("day")).groupBy("first", "day").agg(F.count("*").alias("n"))
+    cohorts = stored(counts, "retention")
+    last = cohorts.agg(F.max("day")).first()[0]
+    sizes = cohorts.where("first = day").select("first", F.col("n").alias("size"), F.explode(F.sequence("first", F.lit(last).cast("int"))).alias("day"))
+    return sizes.join(cohorts, ["first", "day"], "left").select(
+        F.date_from_unix_date("first").alias("first_day"),
+        (F.col("day") - F.col("first")).alias("days_later"),
+        F.coalesce("n", F.lit(0)).alias("buyer_count"),
+        (F.coalesce("n", F.lit(0)) / F.col("size")).alias("share"),
+    )
+
+
+def buyer_retention_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return buyer_retention(table(spark, folder, "purchase_feed"))
+
+
 def buyer_sessions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_sessions(table(spark, folder, "purchase_feed"))
 
@@ -65,3 +92,14 @@ SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end
        CAST(sum(units) AS BIGINT) AS units, CAST(sum(revenue) AS BIGINT) AS revenue
 FROM numbered GROUP BY user_id, session
 """
+
+BUYER_RETENTION_SQL = FEED_RULES_SQL + """
+, days AS (SELECT DISTINCT user_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day FROM mv),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id),
+cohorts AS (SELECT first_day, count(*) AS size FROM firsts GROUP BY first_day),
+grid AS (
+  SELECT first_day, size, unnest(range(0, CAST((SELECT max(day) FROM days) - first_day AS BIGINT) + 1)) AS days_later FROM cohorts),
+back AS (SELECT first_day, day - first_day AS days_later, count(*) AS n FROM days JOIN firsts USING (user_id) GROUP BY 1, 2)
+SELECT first_day, CAST(days_later AS INTEGER) AS days_later, coalesce(n, 0) AS buyer_count, coalesce(n, 0) / size AS share
+FROM grid LEFT JOIN back USING (first_day, days_later)
+"""

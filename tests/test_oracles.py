@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from helpers import assert_same
-from tallyline.plans import documents, feed, ingest, jobs, purchases, sessions, words
+from tallyline.plans import baskets, documents, feed, ingest, jobs, purchases, sessions, words
 
 TABLES = ("documents", "purchase_lines", "shopper_lines", "doc_lines", "purchase_feed", "country_codes", "language_codes", "product_prices")
 
@@ -52,6 +52,9 @@ CASES = {
     "documents_by_token_budget": (documents.documents_by_token_budget_from_tables, documents.DOCUMENTS_BY_TOKEN_BUDGET_SQL),
     "document_keywords": (documents.document_keywords_from_tables, documents.DOCUMENT_KEYWORDS_SQL),
     "stream_feed_quality_by_partition": (feed.stream_feed_quality_by_partition_from_tables, feed.STREAM_FEED_QUALITY_BY_PARTITION_SQL),
+    "recommended_products": (baskets.recommended_products_from_tables, baskets.RECOMMENDED_PRODUCTS_SQL),
+    "buyer_retention": (sessions.buyer_retention_from_tables, sessions.BUYER_RETENTION_SQL),
+    "document_phrases": (documents.document_phrases_from_tables, documents.DOCUMENT_PHRASES_SQL),
     "late_messages": (feed.late_messages_from_tables, feed.LATE_MESSAGES_SQL),
     "feed_quality_by_partition": (feed.feed_quality_by_partition_from_tables, feed.FEED_QUALITY_BY_PARTITION_SQL),
     "stream_transactions_ingest": (feed.stream_transactions_ingest_from_tables, feed.STREAM_TRANSACTIONS_INGEST_SQL),
