@@ -32,6 +32,15 @@ def test_top_words_on_skewed_input(spark):
     _check_top_words(spark, doc)
 
 
+def test_frequent_words_survive_when_the_sketch_drops_others(spark):
+    # Made-up words: far more different ones than the sketch follows.
+    lines = [" ".join(["often", *(f"w{i}_{j}" for j in range(12)), *(["some"] if i % 2 else [])]) for i in range(3000)]
+    top = {r.word: r.count_estimate for r in words.approx_top_words(_lines(spark, lines).repartition(5), k=20, tracked=4000).collect()}
+    total = 3000 * 13 + 1500
+    assert set(top) == {"often", "some"}
+    assert 3000 <= top["often"] <= 3000 + total / 200 and 1500 <= top["some"] <= 1500 + total / 200
+
+
 def test_approx_counts_within_ten_percent(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     tx, users, docs = (table(spark, folder, n) for n in ("purchase_lines", "shopper_lines", "doc_lines"))
