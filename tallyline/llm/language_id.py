@@ -34,21 +34,19 @@ def language_dictionaries(labelled: DataFrame, texts_per_language: int = 60, cha
 
     At most ``texts_per_language`` texts give ``chars_per_text`` characters
     each, from a place that the text's hash picks. The texts with the smallest
-    hashes are taken, so the sample doesn't depend on the row order. Rows with
-    a null text or language are left out; without any other, the result is
-    empty.
+    hashes are taken, copies once, so the sample doesn't depend on the row
+    order. Rows with a null text or language are left out; without any other,
+    the result is empty.
     """
-    order = F.xxhash64("text")
-    start = F.pmod(order, F.greatest(F.length("text") - chars_per_text, F.lit(1))).cast("int") + 1
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))
-    sample = (
-        labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-        .select("lang", order.alias("order"), F.substring("text", start, F.lit(chars_per_text)).alias("piece"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= texts_per_language)
-    )
+    known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", F.xxhash64("text").alias("order"), "text")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    drawn = known.select("lang", "order").distinct().withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+    start = F.pmod("order", F.greatest(F.length("text") - chars_per_text, F.lit(1))).cast("int") + 1
+    piece = F.substring("text", start, F.lit(chars_per_text)).alias("piece")
+    # At most texts_per_language rows a language are broadcast.
+    sample = known.join(F.broadcast(drawn), ["lang", "order"]).select("lang", "rank", piece).distinct()
     found: dict[str, list[bytes]] = {}
-    for row in sample.orderBy("lang", "rank").collect():
+    for row in sample.orderBy("lang", "rank", "piece").collect():
         found.setdefault(row["lang"], []).append(_letters(row["piece"]))
     return {lang: b" ".join(pieces) for lang, pieces in found.items()}
 
