@@ -66,21 +66,31 @@ def write_shareable_purchases(
     A pseudonym is a keyed digest of the user id under ``secret``, drawn anew if
     none is given. Countries with fewer than ``smallest`` buyers and unknown
     buyers become ``other``, and if that still has fewer, its purchases are left
-    out. Interim tables, which still name the buyers, are deleted.
+    out. Interim tables, which still name the buyers, are deleted, also if the
+    job fails.
     """
     key = F.sha2(F.lit(secret or secrets.token_hex(32)), 256)
     keyed = lambda text: F.sha2(F.concat(key, text), 256)
-    purchases = stored(transactions_dedup(purchase_lines).select("user_id", "quantity", "price", "product"), "purchases")
-    known = latest_listings(shopper_lines).select("user_id", "country")
-    buyers = stored(purchases.select("user_id").distinct().join(known, "user_id", "left"), "buyer-countries")
-    large = buyers.where("country IS NOT NULL").groupBy("country").agg(F.count("*").alias("n")).where(F.col("n") >= smallest)
-    grouped = stored(buyers.join(large.withColumn("large", F.lit(True)), "country", "left").select("user_id", F.when(F.col("large"), F.col("country")).alias("country")), "buyer-groups")
-    others = grouped.where("country IS NULL").count()
-    shown = grouped if others >= smallest else grouped.where("country IS NOT NULL")
-    pseudonym = keyed(keyed(F.col("user_id").cast("string"))).alias("buyer")
-    rows = purchases.join(shown, "user_id").select(pseudonym, "quantity", "price", "product", F.coalesce("country", F.lit(OTHER)).alias("country"))
-    rows.write.mode(mode).parquet(table_path)
-    discard(purchases, buyers, grouped)
+    interim: list[DataFrame] = []
+
+    def kept(df: DataFrame, purpose: str) -> DataFrame:
+        interim.append(stored(df, purpose))
+        return interim[-1]
+
+    try:
+        purchases = kept(transactions_dedup(purchase_lines).select("user_id", "quantity", "price", "product"), "purchases")
+        known = latest_listings(shopper_lines).select("user_id", "country")
+        buyers = kept(purchases.select("user_id").distinct().join(known, "user_id", "left"), "buyer-countries")
+        large = buyers.where("country IS NOT NULL").groupBy("country").agg(F.count("*").alias("n")).where(F.col("n") >= smallest)
+        country = F.when(F.col("large"), F.col("country")).alias("country")
+        grouped = kept(buyers.join(large.withColumn("large", F.lit(True)), "country", "left").select("user_id", country), "buyer-groups")
+        others = grouped.where("country IS NULL").count()
+        shown = grouped if others >= smallest else grouped.where("country IS NOT NULL")
+        pseudonym = keyed(keyed(F.col("user_id").cast("string"))).alias("buyer")
+        rows = purchases.join(shown, "user_id").select(pseudonym, "quantity", "price", "product", F.coalesce("country", F.lit(OTHER)).alias("country"))
+        rows.write.mode(mode).parquet(table_path)
+    finally:
+        discard(*interim)
     return purchase_lines.sparkSession.read.parquet(table_path)
 
 

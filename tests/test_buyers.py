@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from helpers import duck_rows
+from helpers import JOB_FAILED, duck_rows
 from tallyline.plans.buyers import buyer_segments, write_shareable_purchases
 from tallyline.plans.ingest import CURRENT_USERS_SQL, TRANSACTIONS_DEDUP_SQL
+from tallyline.sinks import workdir
 
 LINES = "src string, line_no long, line string"
 
@@ -63,3 +64,12 @@ def test_too_small_a_rest_is_left_out(spark, scratch):
     lines = spark.createDataFrame([("a.tsv", i, f"{i}\t1\t{i}\t5\tx") for i in range(12)], LINES)
     users = spark.createDataFrame([("u.tsv", i, f"{i}\tu@example.com\ten\t{'us' if i < 10 else 'fr'}") for i in range(11)], LINES)
     assert [r.country for r in write_shareable_purchases(lines, users, f"{scratch}/out").collect()] == ["US"] * 10
+
+
+def test_a_failed_job_leaves_no_table_that_names_buyers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(workdir, "shared_dir", lambda _: f"{scratch}/shared")
+    lines = spark.createDataFrame([("a.tsv", i, f"{i}\t1\t{i}\t5\tx") for i in range(12)], LINES)
+    lines.write.parquet(f"{scratch}/taken")
+    with pytest.raises(JOB_FAILED):
+        write_shareable_purchases(lines, lines.limit(0), f"{scratch}/taken")
+    assert os.listdir(f"{scratch}/shared/tallyline") == []
