@@ -49,6 +49,15 @@ def enrich(
     return joined.drop(_MATCHED)
 
 
+def spread(rows: DataFrame, *place: str) -> DataFrame:
+    """``rows`` dealt over tasks of even, bounded size by ``place``, the columns that tell where a row comes from.
+
+    An aggregate that keeps text sorts all rows of a task. Where a task reads a
+    large part of a file, those can be too many for its memory.
+    """
+    return rows.hint("rebalance", *place)
+
+
 def count_distinct_by(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     """Distinct non-null ``value`` count per ``key``; a key with only nulls counts 0."""
     return df.groupBy(key).agg(F.count_distinct(value).alias(alias))

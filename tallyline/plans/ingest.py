@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.guards import fail_when
+from tallyline.operators.relational import spread
 from tallyline.plans.purchases import LINE_RULES_SQL, checked_purchases, checked_users, line_label
 from tallyline.sinks.workdir import stored
 from tallyline.sources.records import (
@@ -76,10 +77,10 @@ def transactions_dedup(purchase_lines: DataFrame) -> DataFrame:
     """One row per transaction id over full lines, keeping the smallest ``(src, line_no)``.
 
     The choice is a ``min`` over a struct ordered by ``src`` then ``line_no``,
-    which Spark computes as a partial aggregate before the shuffle, so an id
-    repeated many times never gathers its rows in one task.
+    which Spark computes as a partial aggregate before rows of one id meet, so
+    an id repeated many times never gathers its rows in one task.
     """
-    tx = purchases(purchase_lines).filter("full")
+    tx = spread(purchases(purchase_lines).filter("full").select(*TRANSACTION_FIELDS, "src", "line_no"), "src", "line_no")
     first = tx.groupBy("transaction_id").agg(
         F.min(F.struct("src", "line_no", "quantity", "user_id", "price", "product")).alias("k")
     )
