@@ -281,6 +281,26 @@ def test_letter_ratios_match_plain_counting(spark):
     assert found == pytest.approx(_letter_ratios(rows))
 
 
+def test_all_words_of_a_text_are_weighed(spark, monkeypatch):
+    rng = random.Random(3)
+    text = lambda n: " ".join("".join(rng.choices("abç", k=rng.randrange(1, 11))) for _ in range(n))
+    rows = [(text(20), i % 2) for i in range(12)]
+    ratios = _letter_ratios(rows)
+
+    def figure(text):
+        words = [f" {w} " for w in text.split()]
+        ratio = lambda w: sum(ratios[w[max(i - toxicity.CONTEXT, 0) : i], w[i]] for i in range(1, len(w)))
+        total = sum(math.log(1 - toxicity.TOXIC_SHARE + toxicity.TOXIC_SHARE * math.exp(ratio(w))) for w in words)
+        return math.asinh(10 * total / (len(words) + toxicity.FEW_WORDS))
+
+    texts = [t for t, _ in rows] + [f"{rows[0][0]} {rows[1][0]}", "", None]
+    for most in (toxicity.LETTERS_AT_HAND, 100, 0):  # all letters at hand, some and none
+        monkeypatch.setattr(toxicity, "LETTERS_AT_HAND", most)
+        model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+        found = {r.doc_id: r.figure for r in toxicity.toxic_signs(spark.createDataFrame(list(enumerate(texts)), SCHEMA), model).collect()}
+        assert found == pytest.approx({i: figure(t or "") for i, t in enumerate(texts)})
+
+
 def test_toxic_words_raise_the_score(spark):
     rng = random.Random(9)
     rows = []
