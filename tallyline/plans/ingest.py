@@ -100,7 +100,7 @@ def latest_listings(shopper_lines: DataFrame) -> DataFrame:
 
     Languages are written in lower and countries in upper case; only ASCII letters change.
     """
-    listed = shoppers(shopper_lines).where("valid")
+    listed = spread(shoppers(shopper_lines).where("valid").select("src", "line_no", *USER_FIELDS), "src", "line_no")
     last = F.max(F.struct("src", "line_no", "email", "language", "country")).alias("last")
     return listed.groupBy("user_id").agg(last).select(
         "user_id",

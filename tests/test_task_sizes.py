@@ -25,3 +25,9 @@ def test_first_lines_of_transactions(spark):
     found = ingest.transactions_dedup(_lines(spark, "1 2 7 5 hat", "1 3 7 5 hat", "2 1 8 9 cap"))
     assert not _sorts_input(found)
     assert sorted((r.transaction_id, r.quantity) for r in found.collect()) == [(1, 2), (2, 1)]
+
+
+def test_latest_listings(spark):
+    found = ingest.latest_listings(_lines(spark, "7 a@b.test en us", "7 c@d.test en fr"))
+    assert not _sorts_input(found)
+    assert [(r.user_id, r.country) for r in found.collect()] == [(7, "FR")]
