@@ -137,7 +137,8 @@ def purchase_history(purchase_lines: DataFrame, feed: DataFrame, shopper_lines:
     both = typed(purchase_lines, "line", "file").unionByName(typed(feed, "msg_value", "topic"))
     # By the alphabet, files stand before the topic.
     first = F.min(F.struct("origin", *place, *TRANSACTION_FIELDS[1:])).alias("first")
-    kept = both.where("full").groupBy("transaction_id").agg(first).select("transaction_id", "first.*")
+    full = spread(both.where("full").select("origin", *place, *TRANSACTION_FIELDS), *place)
+    kept = full.groupBy("transaction_id").agg(first).select("transaction_id", "first.*")
     # Written first, so that the join can split a buyer with a large part of all purchases.
     users = stored(latest_listings(shopper_lines).select("user_id", "country"), "current-countries")
     history = kept.join(users, "user_id", "left").select(*TRANSACTION_FIELDS, "origin", "country")

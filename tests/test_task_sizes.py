@@ -31,3 +31,10 @@ def test_latest_listings(spark):
     found = ingest.latest_listings(_lines(spark, "7 a@b.test en us", "7 c@d.test en fr"))
     assert not _sorts_input(found)
     assert [(r.user_id, r.country) for r in found.collect()] == [(7, "FR")]
+
+
+def test_history_of_files_and_topic(spark):
+    feed = spark.createDataFrame([(0, 1, "1 9 7 5 hat"), (0, 2, "3 4 7 5 hat")], "kafka_partition int, kafka_offset long, msg_value string")
+    found, _ = ingest.purchase_history(_lines(spark, "1 2 7 5 hat"), feed, _lines(spark, "7 a@b.test en us"))
+    assert not _sorts_input(found)
+    assert sorted((r.transaction_id, r.quantity, r.origin, r.country) for r in found.collect()) == [(1, 2, "file", "US"), (3, 4, "topic", "US")]
