@@ -107,6 +107,28 @@ def test_a_passage_that_all_texts_quote_is_compared_in_parts(spark):
     assert all(190 < r[0] <= 200 and 799 <= r[-1] < 810 and len(r) == r[-1] - r[0] + 1 for r in removed)
 
 
+def test_only_runs_are_moved_on_when_a_crowded_core_is_cut(spark, monkeypatch):
+    # Made-up texts of 5,000 letters with one passage of 60, each in surroundings of its own.
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    passage, rounds, longest = letters(60), [], []
+    docs = spark.createDataFrame([(i, letters(2000) + passage + letters(2940)) for i in range(40)], SCHEMA)
+
+    def watched(df, purpose):
+        table = stored(df, purpose)
+        rounds.append(purpose == "runs")
+        longest.extend(table.agg(F.max(F.octet_length(c))).first()[0] or 0 for c, t in table.dtypes if t in ("string", "binary"))
+        return table
+
+    stored = repeats.stored
+    monkeypatch.setattr(repeats, "CROWD", 100)
+    monkeypatch.setattr(repeats, "stored", watched)
+    found = suffix_dedup.remove_repeated_strings(docs, 40).collect()
+    assert all(60 <= r.n_removed < 70 and r.n_spans == 1 for r in found)
+    assert sum(rounds) > 1
+    assert 40 <= max(longest) < 80
+
+
 def test_near_duplicates_share_a_class(spark):
     rng = random.Random(3)
     texts = []
